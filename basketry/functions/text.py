@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 # form feed.  Vertical tab and no-break space are ordinary token characters.
 TOKEN_PATTERN = r"[^ \t\n\r\f]+"
 
-EMPTY_STRINGS = F.array().cast("array<string>")
+def empty_strings() -> Column:
+    """An empty ``array<string>`` literal."""
+    return F.array().cast("array<string>")
 
 
 def _col(c) -> Column:
@@ -24,7 +26,7 @@ def _col(c) -> Column:
 def line_tokens(line) -> Column:
     """All tokens of a text line in order, repeats kept; empty for null."""
     return F.coalesce(
-        F.regexp_extract_all(_col(line), F.lit(TOKEN_PATTERN), 0), EMPTY_STRINGS
+        F.regexp_extract_all(_col(line), F.lit(TOKEN_PATTERN), 0), empty_strings()
     )
 
 

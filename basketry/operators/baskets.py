@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.functions.text import (
-    EMPTY_STRINGS,
+    empty_strings,
     clean_item,
     distinct_tokens,
     line_tokens,
@@ -103,7 +103,7 @@ def line_baskets(basket_lines: DataFrame) -> DataFrame:
 def feed_day(path_col: str):
     """The business day of a feed file: its ``YYYY-MM-DD`` folder."""
     folder = F.regexp_extract(F.col(path_col), r"(^|/)(\d{4}-\d{2}-\d{2})/", 2)
-    return F.try_to_date(F.when(folder != "", folder), F.lit("yyyy-MM-dd"))
+    return F.try_to_date(F.when(folder != "", folder), "yyyy-MM-dd")
 
 
 def order_by_rank(
@@ -187,7 +187,7 @@ def weighted_rows(df: DataFrame, items_col: str = "items", weight_col: str = "we
     non-null elements of the array; a null array is an empty basket.
     Returns ``(usable, unusable)``.
     """
-    items = F.array_distinct(F.array_compact(F.coalesce(F.col(items_col), EMPTY_STRINGS)))
+    items = F.array_distinct(F.array_compact(F.coalesce(F.col(items_col), empty_strings())))
     usable = df.where(F.col(weight_col) >= 1).withColumn(items_col, items)
     unusable = df.where(F.col(weight_col).isNull() | (F.col(weight_col) < 1))
     return usable, unusable

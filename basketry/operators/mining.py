@@ -29,7 +29,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketry.functions.text import EMPTY_STRINGS
+from basketry.functions.text import empty_strings
 from basketry.operators.items import validate_max_len
 from basketry.runtime import broadcast_if_small, materialize
 
@@ -46,7 +46,7 @@ def _param(value, name: str) -> Column:
 
 def _clean_items(items_col: str) -> Column:
     """Distinct non-null items sorted by UTF-8 bytes; null arrays are empty."""
-    return F.array_sort(F.array_distinct(F.array_compact(F.coalesce(F.col(items_col), EMPTY_STRINGS))))
+    return F.array_sort(F.array_distinct(F.array_compact(F.coalesce(F.col(items_col), empty_strings()))))
 
 
 def _within_cap(size: int) -> Column:
@@ -61,6 +61,7 @@ def _extend(rows: DataFrame, keys: list[str]) -> DataFrame:
         "_mc",
         "_ml",
         "_w",
+        "_w2",
         "prefix",
         "tail",
         F.posexplode("tail").alias("_pos", "_item"),
@@ -69,6 +70,7 @@ def _extend(rows: DataFrame, keys: list[str]) -> DataFrame:
         "_mc",
         "_ml",
         "_w",
+        "_w2",
         F.array_append("prefix", F.col("_item")).alias("prefix"),
         F.slice("tail", F.col("_pos") + 2, F.size("tail") - F.col("_pos") - 1).alias("tail"),
     )
@@ -77,7 +79,7 @@ def _extend(rows: DataFrame, keys: list[str]) -> DataFrame:
 def _count_level(cand: DataFrame, keys: list[str]) -> DataFrame:
     return (
         cand.groupBy(*keys, "_mc", "_ml", "prefix")
-        .agg(F.sum("_w").alias("support"))
+        .agg(F.sum("_w").alias("support"), F.sum("_w2").alias("flagged_support"))
         .where(F.col("support") >= F.col("_mc"))
     )
 
@@ -93,15 +95,19 @@ def _levelwise(
     ``prepared`` has ``keys``, ``id_cols`` (unique per basket within a group),
     ``_mc``, ``_ml``, ``_w`` and ``items`` (distinct, sorted).
     """
-    occ = prepared.select(*keys, *id_cols, "_mc", "_ml", "_w", F.explode("items").alias("item"))
+    occ = prepared.select(
+        *keys, *id_cols, "_mc", "_ml", "_w", "_w2", F.explode("items").alias("item")
+    )
     singles = materialize(
         occ.groupBy(*keys, "_mc", "_ml", "item")
-        .agg(F.sum("_w").alias("support"))
+        .agg(F.sum("_w").alias("support"), F.sum("_w2").alias("flagged_support"))
         .where((F.col("support") >= F.col("_mc")) & _within_cap(1))
     )
     n_singles = singles.count()
     results = [
-        singles.select(*keys, F.array("item").alias("items"), F.lit(1).alias("size"), "support")
+        singles.select(
+            *keys, F.array("item").alias("items"), F.lit(1).alias("size"), "support", "flagged_support"
+        )
     ]
     if n_singles == 0 or max_levels == 1:
         return _union(results)
@@ -109,7 +115,7 @@ def _levelwise(
     frequent = broadcast_if_small(singles.select(*keys, "item"), n_singles)
     pruned = (
         occ.join(frequent, [*keys, "item"], "left_semi")
-        .groupBy(*keys, *id_cols, "_mc", "_ml", "_w")
+        .groupBy(*keys, *id_cols, "_mc", "_ml", "_w", "_w2")
         .agg(F.array_sort(F.collect_list("item")).alias("tail"))
         .where((F.size("tail") >= 2) & _within_cap(2))
         .withColumn("prefix", F.array().cast("array<string>"))
@@ -123,7 +129,13 @@ def _levelwise(
         if n_found == 0:
             break
         results.append(
-            found.select(*keys, F.col("prefix").alias("items"), F.lit(level).alias("size"), "support")
+            found.select(
+                *keys,
+                F.col("prefix").alias("items"),
+                F.lit(level).alias("size"),
+                "support",
+                "flagged_support",
+            )
         )
         if max_levels is not None and level >= max_levels:
             break
@@ -143,9 +155,12 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.withColumn("size", F.col("size").cast("int")).withColumn(
+    out = out.withColumn("size", F.col("size").cast("int")).withColumn(
         "support", F.col("support").cast("bigint")
     )
+    if "flagged_support" in out.columns:
+        out = out.withColumn("flagged_support", F.col("flagged_support").cast("bigint"))
+    return out
 
 
 def prepare_baskets(
@@ -156,6 +171,7 @@ def prepare_baskets(
     id_col: str | None = None,
     weight_col: str | None = None,
     group_cols=(),
+    flag_col: str | None = None,
 ) -> tuple[DataFrame, list[str]]:
     """Normalise baskets for the miners.
 
@@ -171,11 +187,16 @@ def prepare_baskets(
         _param(min_count, "min_count").alias("_mc"),
         _param(max_len, "max_len").alias("_ml"),
         w.alias("_w"),
+        (F.when(F.col(flag_col), w).otherwise(F.lit(0)) if flag_col else F.lit(0))
+        .cast("bigint")
+        .alias("_w2"),
         _clean_items(items_col).alias("items"),
     ).where(F.col("_w") >= 1)
     if id_col:
         return base, [id_col]
-    collapsed = base.groupBy(*keys, "_mc", "_ml", "items").agg(F.sum("_w").alias("_w"))
+    collapsed = base.groupBy(*keys, "_mc", "_ml", "items").agg(
+        F.sum("_w").alias("_w"), F.sum("_w2").alias("_w2")
+    )
     return collapsed.withColumn("_bid", F.col("items")), ["_bid"]
 
 
@@ -188,13 +209,16 @@ def frequent_itemsets(
     weight_col: str | None = None,
     group_cols=(),
     strategy: str = "auto",
+    flag_col: str | None = None,
 ) -> DataFrame:
     """All itemsets with support >= ``min_count`` and at most ``max_len`` items.
 
     ``min_count`` and ``max_len`` are numbers, or names of columns constant
     within each group.  ``weight_col`` makes support a sum of weights; rows
     with a weight below 1 are left out.  Output columns: ``group_cols``,
-    items (sorted by UTF-8 bytes), size, support.
+    items (sorted by UTF-8 bytes), size, support.  With ``flag_col`` (a
+    boolean basket column) ``flagged_support`` adds the share of the support
+    coming from flagged baskets.
     """
     keys = list(group_cols)
     if not isinstance(max_len, str):
@@ -210,7 +234,7 @@ def frequent_itemsets(
         return _fpgrowth(baskets, int(min_count), max_len, items_col)
 
     prepared, id_cols = prepare_baskets(
-        baskets, min_count, max_len, items_col, id_col, weight_col, keys
+        baskets, min_count, max_len, items_col, id_col, weight_col, keys, flag_col
     )
     if isinstance(max_len, str):
         top = prepared.agg(F.max("_ml")).first()[0]
@@ -219,7 +243,8 @@ def frequent_itemsets(
             return _empty_like(prepared, keys)
     else:
         max_levels = max_len
-    return _levelwise(prepared, keys, id_cols, max_levels)
+    found = _levelwise(prepared, keys, id_cols, max_levels)
+    return found if flag_col else found.drop("flagged_support")
 
 
 def _empty_like(prepared: DataFrame, keys: list[str]) -> DataFrame:
@@ -319,6 +344,7 @@ def subset_counts(
         F.lit(None).cast("bigint").alias("_mc"),
         F.lit(None).cast("bigint").alias("_ml"),
         w.alias("_w"),
+        F.lit(0).cast("bigint").alias("_w2"),
         F.array().cast("array<string>").alias("prefix"),
         _clean_items(items_col).alias("tail"),
     ).where(F.col("_w") >= 1)
