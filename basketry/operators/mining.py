@@ -55,7 +55,11 @@ def _within_cap(size: int) -> Column:
 
 
 def _extend(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Every one-item extension of every row: the next level's candidates."""
+    """Every one-item extension of every row: the next level's candidates.
+
+    Used where rows carry their own ``tail`` (subset counting); the miner
+    keeps positions instead, see ``_extend_from``.
+    """
     return rows.select(
         *keys,
         "_mc",
@@ -76,6 +80,41 @@ def _extend(rows: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
+def _extend_from(rows: DataFrame, baskets: DataFrame, keys: list[str], id_cols: list[str]) -> DataFrame:
+    """Extend each ``(basket, prefix, pos)`` row by every item of its basket
+    after position ``pos``.
+
+    Rows keep only the position of the prefix's last item; the basket's items
+    come from a join with the pruned baskets, which are partitioned by basket
+    once.  A long basket therefore stores one small row per frequent prefix
+    instead of a copy of its remaining items.
+    """
+    joined = rows.join(baskets, [*keys, *id_cols])
+    ext = joined.select(
+        *keys,
+        *id_cols,
+        "_mc",
+        "_ml",
+        "_w",
+        "_w2",
+        "prefix",
+        "pos",
+        F.size("items").alias("_n"),
+        F.posexplode(F.slice("items", F.col("pos") + 1, F.size("items") - F.col("pos"))).alias("_p", "_item"),
+    )
+    return ext.select(
+        *keys,
+        *id_cols,
+        "_mc",
+        "_ml",
+        "_w",
+        "_w2",
+        F.array_append("prefix", F.col("_item")).alias("prefix"),
+        (F.col("pos") + F.col("_p") + 1).alias("pos"),
+        "_n",
+    )
+
+
 def _count_level(cand: DataFrame, keys: list[str]) -> DataFrame:
     return (
         cand.groupBy(*keys, "_mc", "_ml", "prefix")
@@ -93,7 +132,7 @@ def _levelwise(
     """Run the level-wise search on prepared rows.
 
     ``prepared`` has ``keys``, ``id_cols`` (unique per basket within a group),
-    ``_mc``, ``_ml``, ``_w`` and ``items`` (distinct, sorted).
+    ``_mc``, ``_ml``, ``_w``, ``_w2`` and ``items`` (distinct, sorted).
     """
     occ = prepared.select(
         *keys, *id_cols, "_mc", "_ml", "_w", "_w2", F.explode("items").alias("item")
@@ -113,17 +152,22 @@ def _levelwise(
         return _union(results)
 
     frequent = broadcast_if_small(singles.select(*keys, "item"), n_singles)
-    pruned = (
+    parts = int(prepared.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pruned = materialize(
         occ.join(frequent, [*keys, "item"], "left_semi")
         .groupBy(*keys, *id_cols, "_mc", "_ml", "_w", "_w2")
-        .agg(F.array_sort(F.collect_list("item")).alias("tail"))
-        .where((F.size("tail") >= 2) & _within_cap(2))
-        .withColumn("prefix", F.array().cast("array<string>"))
+        .agg(F.array_sort(F.collect_list("item")).alias("items"))
+        .where((F.size("items") >= 2) & _within_cap(2))
+        .repartition(parts, *keys, *id_cols)
+    )
+    rows = materialize(
+        pruned.select(*keys, *id_cols, F.posexplode("items").alias("pos", "_item"), F.size("items").alias("_n"))
+        .where(F.col("pos") + 1 < F.col("_n"))
+        .select(*keys, *id_cols, F.array("_item").alias("prefix"), (F.col("pos") + 1).alias("pos"))
     )
-    rows = materialize(_extend(pruned, keys).where(F.size("tail") > 0))
     level = 2
     while True:
-        cand = _extend(rows, keys).where(_within_cap(level))
+        cand = _extend_from(rows, pruned, keys, id_cols).where(_within_cap(level))
         found = materialize(_count_level(cand, keys))
         n_found = found.count()
         if n_found == 0:
@@ -141,7 +185,9 @@ def _levelwise(
             break
         keep = broadcast_if_small(found.select(*keys, "prefix"), n_found)
         next_rows = materialize(
-            cand.where(F.size("tail") > 0).join(keep, [*keys, "prefix"], "left_semi")
+            cand.where(F.col("pos") < F.col("_n"))
+            .join(keep, [*keys, "prefix"], "left_semi")
+            .select(*keys, *id_cols, "prefix", "pos")
         )
         if next_rows.isEmpty():
             break
