@@ -160,7 +160,7 @@ def _levelwise(
         .where((F.size("items") >= 2) & _within_cap(2))
         .repartition(parts, *keys, *id_cols)
     )
-    rows = materialize(
+    rows = (
         pruned.select(*keys, *id_cols, F.posexplode("items").alias("pos", "_item"), F.size("items").alias("_n"))
         .where(F.col("pos") + 1 < F.col("_n"))
         .select(*keys, *id_cols, F.array("_item").alias("prefix"), (F.col("pos") + 1).alias("pos"))
@@ -189,8 +189,6 @@ def _levelwise(
             .join(keep, [*keys, "prefix"], "left_semi")
             .select(*keys, *id_cols, "prefix", "pos")
         )
-        if next_rows.isEmpty():
-            break
         rows.unpersist()
         rows = next_rows
         level += 1

@@ -68,10 +68,16 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and return a DataFrame reading the stored result."""
-    if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
+    """Compute ``df`` once and return a DataFrame reading the stored result.
+
+    Before a reliable checkpoint the rows are persisted, so writing the
+    checkpoint reads them back instead of computing the plan a second time.
+    """
     stored = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if checkpoint_dir(df.sparkSession):
+        checkpointed = stored.checkpoint(eager=True)
+        stored.unpersist()
+        return checkpointed
     stored.count()
     return stored
 
