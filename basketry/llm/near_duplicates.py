@@ -146,6 +146,8 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
         texts.join(nodes.join(members.select("node").distinct(), "node").select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
         .select("text")
         .mapInPandas(full_sets, "node binary, shingles array<long>")
+        # dealt by node once, so that no comparison moves the sets again
+        .repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "node")
         .persist(keep)
     )
 
@@ -185,16 +187,20 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
         .select(F.least("src", "node").alias("src"), F.greatest("src", "node").alias("dst"))
         .distinct()
     )
-    links = first_links.unionByName(confirmed(others, sets, percent))
-
-    components = connected_components(links).select("node", "component")
-    roots = nodes.select("node", "first_id").join(components, "node")
-    smallest = roots.groupBy("component").agg(F.min("first_id").alias("linked_id"))
-    groups = (
-        nodes.select("node", "first_id")
-        .join(roots.join(smallest, "component").select("node", "linked_id"), "node", "left")
-        .select("node", F.coalesce("linked_id", "first_id").alias("component_id"))
+    # links between components join whole components
+    of = lambda side: components.select(F.col("node").alias(side), F.col("component").alias(f"{side}_component"))
+    between = (
+        confirmed(others, sets, percent).join(of("src"), "src", "left").join(of("dst"), "dst", "left")
+        .select(F.coalesce("src_component", "src").alias("src"), F.coalesce("dst_component", "dst").alias("dst"))
     )
+    joined = connected_components(between).select(F.col("node").alias("part"), F.col("component").alias("whole"))
+    roots = (
+        nodes.select("node", "first_id").join(components, "node", "left")
+        .withColumn("part", F.coalesce("component", "node")).join(joined, "part", "left")
+        .select("node", "first_id", F.coalesce("whole", "part").alias("component"))
+    )
+    smallest = roots.groupBy("component").agg(F.min("first_id").alias("linked_id"))
+    groups = roots.join(smallest, "component").select("node", F.col("linked_id").alias("component_id"))
     component = F.coalesce("component_id", "doc_id")
     return (
         signed.select("doc_id", "n_shingles", "node").join(groups, "node", "left")
