@@ -35,12 +35,12 @@ from basketry.llm.common import read_table
 from basketry.llm.text_hashing import mix, shingle_sets
 from basketry.operators.graph import connected_components
 
-SAMPLES = 256
+SAMPLES = 512
 # 20 bands of 3 samples: two texts of similarity 0.75 miss each other twice in 100,000 times
 BANDS, BAND_SAMPLES = 20, 3
-SKETCH_BITS = 512
+SKETCH_BITS = 1024
 # Pairs whose estimated similarity is this far below the wanted one are not compared exactly.
-MARGIN = 0.13
+MARGIN = 0.09
 
 _random = np.random.default_rng(7)
 _FACTORS = _random.integers(1, 1 << 32, SAMPLES, dtype=np.uint32) | np.uint32(1)
@@ -138,12 +138,13 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     )
     limit = largest_difference(percent / 100 - MARGIN)
 
-    entries = nodes.select("node", F.explode("bands").alias("band"))
+    entries = nodes.select("node", "first_id", F.explode("bands").alias("band"))
     shared = entries.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     members = entries.join(shared, "band").persist(keep)
     sketches = nodes.select("node", "sketch")
+    banded = nodes.select("node", "sketch", "bands")
     sets = (
-        texts.join(nodes.join(members.select("node").distinct(), "node").select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
+        texts.join(members.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
         .select("text")
         .mapInPandas(full_sets, "node binary, shingles array<long>")
         # dealt by node once, so that no comparison moves the sets again
@@ -177,13 +178,20 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
         .groupBy("band").agg(F.max(F.struct("n", "component"))["component"].alias("largest"), F.count("*").alias("parts"))
         .where("parts > 1")
     )
-    open_bands = placed.join(largest, "band").join(sketches, "node")
+    open_bands = placed.join(largest, "band").join(banded, "node").persist(keep)
     outside = open_bands.where("component != largest").select(
-        "band", F.col("node").alias("src"), F.col("component").alias("src_component"), F.col("sketch").alias("src_sketch")
+        "band", F.col("node").alias("src"), F.col("component").alias("src_component"), F.col("sketch").alias("src_sketch"),
+        F.col("bands").alias("src_bands"),
     )
+    # a pair that shares several bands is looked at in the first of them
+    first_shared = F.array_compact(F.zip_with("src_bands", "bands", lambda a, b: F.when(a == b, a)))[0]
     others = (
         outside.join(open_bands, "band")
-        .where((F.col("src_component") != F.col("component")) & (differing_bits("src_sketch", "sketch") <= limit))
+        .where(
+            (F.col("src_component") != F.col("component"))
+            & (differing_bits("src_sketch", "sketch") <= limit)
+            & (first_shared == F.col("band"))
+        )
         .select(F.least("src", "node").alias("src"), F.greatest("src", "node").alias("dst"))
         .distinct()
     )
@@ -192,12 +200,14 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     between = (
         confirmed(others, sets, percent).join(of("src"), "src", "left").join(of("dst"), "dst", "left")
         .select(F.coalesce("src_component", "src").alias("src"), F.coalesce("dst_component", "dst").alias("dst"))
+        .persist(keep)
     )
     joined = connected_components(between).select(F.col("node").alias("part"), F.col("component").alias("whole"))
     roots = (
         nodes.select("node", "first_id").join(components, "node", "left")
         .withColumn("part", F.coalesce("component", "node")).join(joined, "part", "left")
         .select("node", "first_id", F.coalesce("whole", "part").alias("component"))
+        .persist(keep)
     )
     smallest = roots.groupBy("component").agg(F.min("first_id").alias("linked_id"))
     groups = roots.join(smallest, "component").select("node", F.col("linked_id").alias("component_id"))

@@ -12,6 +12,7 @@ import functools
 import json
 import os
 import re
+from array import array
 
 import numpy as np
 import regex
@@ -19,8 +20,8 @@ from tokenizers import Tokenizer
 
 # The split rule of byte-level BPE.
 BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-MOST_WORDS = 400_000
-_PLAIN = re.compile(r"[\n\x20-\x7e\xa1-\xac\xae-ɏ]*")
+MOST_WORDS = 900_000
+_PLAIN = re.compile(r"[\n\x20-\x7e\xa1-\xac\xae-\u012f\u0131-\u024f]*")
 _AT_SPACE = re.compile(r"(?= \S)")
 _WIDE_SPACE = re.compile(r" (?:\s|$)")
 
@@ -45,27 +46,32 @@ class WordIds(dict):
         self.pieces = regex.compile(pattern)
         self.lower = "Lowercase" in json.dumps(spec["normalizer"])
         self.letters = byte_letters()
-        self.piece_ids: dict[str, list[int]] = {}
+        self.model = self.tokenizer.model
+        self.code = "H" if self.dtype.itemsize == 2 else "I"
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= MOST_WORDS:
             self.clear()
-            self.piece_ids.clear()
-        self[word] = ids = np.array(self.word_ids(word), dtype=self.dtype).tobytes()
+        ids = self[word] = self.word_ids(word)
         return ids
 
-    def word_ids(self, word: str) -> list[int]:
+    def word_ids(self, word: str) -> bytes:
         """Ids of one word.  Plain Latin text needs no normalising, so its pieces go to the model directly."""
-        if not _PLAIN.fullmatch(word):
-            return self.tokenizer.encode(word, add_special_tokens=False).ids
-        out: list[int] = []
-        for piece in self.pieces.findall(word.lower() if self.lower else word):
-            ids = self.piece_ids.get(piece)
-            if ids is None:
-                shown = piece.encode("utf-8").decode("latin-1").translate(self.letters)
-                ids = self.piece_ids[piece] = [t.id for t in self.tokenizer.model.tokenize(shown)]
-            out += ids
-        return out
+        if not (word.isascii() or _PLAIN.fullmatch(word)):
+            return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, self.dtype).tobytes()
+        bare = word[1:] if word[:1] == " " else word
+        if bare.isalpha():
+            return self.piece_ids(bare.lower() if self.lower else word)
+        # most other words end in a mark
+        stem = word.rstrip(".,;:!?")
+        if stem != word and (stem[1:] if stem[:1] == " " else stem).isalpha():
+            return self[stem] + self.piece_ids(word[len(stem) :])
+        pieces = self.pieces.findall(word.lower() if self.lower else word)
+        return b"".join(map(self.piece_ids, pieces))
+
+    def piece_ids(self, piece: str) -> bytes:
+        shown = piece.encode("utf-8").decode("latin-1").translate(self.letters)
+        return array(self.code, [t.id for t in self.model.tokenize(shown)]).tobytes()
 
     def encode(self, text: str | None) -> np.ndarray:
         if not text:
