@@ -29,12 +29,12 @@ SYMBOLS = r"[#*$%&|<>]"
 
 # Shares that rules may test, each between 0 and 1 or a small ratio.
 RATIOS = {
-    "symbol_share": F.col("n_symbols") / F.greatest(F.col("word_chars"), F.lit(1)),
-    "repeat_share": F.col("n_repeat_words") / F.greatest(F.col("n_words"), F.lit(1)),
-    "dup_line_share": F.col("n_dup_lines") / F.greatest(F.col("n_lines"), F.lit(1)),
-    "upper_share": F.col("n_upper") / F.greatest(F.col("word_chars"), F.lit(1)),
-    "mark_share": F.col("n_marks") / F.greatest(F.col("word_chars"), F.lit(1)),
-    "word_length": F.col("word_chars") / F.greatest(F.col("n_words"), F.lit(1)),
+    "symbol_share": "n_symbols / greatest(word_chars, 1)",
+    "repeat_share": "n_repeat_words / greatest(n_words, 1)",
+    "dup_line_share": "n_dup_lines / greatest(n_lines, 1)",
+    "upper_share": "n_upper / greatest(word_chars, 1)",
+    "mark_share": "n_marks / greatest(word_chars, 1)",
+    "word_length": "word_chars / greatest(n_words, 1)",
 }
 
 
@@ -98,7 +98,7 @@ class Condition:
     threshold: float
 
     def column(self) -> Column:
-        value = RATIOS[self.ratio]
+        value = F.expr(RATIOS[self.ratio])
         return value > self.threshold if self.above else value <= self.threshold
 
     def __str__(self) -> str:
@@ -128,7 +128,7 @@ def _counts(rows: DataFrame, rule: Rule, cuts: dict[str, list[float]]) -> dict[t
     binned = [
         F.struct(
             F.lit(name).alias("ratio"),
-            sum((F.when(RATIOS[name] > c, 1).otherwise(0) for c in values), F.lit(0)).alias("bin"),
+            sum((F.when(F.expr(RATIOS[name]) > c, 1).otherwise(0) for c in values), F.lit(0)).alias("bin"),
         )
         for name, values in cuts.items() if values
     ]
@@ -171,8 +171,8 @@ def learn_decision_list(
     rows = labelled.withColumn("held_back", fold(F.col("doc_id"), 3) == 0).persist(StorageLevel.MEMORY_AND_DISK)
     steps = [k / bins for k in range(1, bins)]
     names = list(RATIOS)
-    quantiles = rows.where("bad = 1").select(*[RATIOS[n].alias(n) for n in names]).approxQuantile(names, steps, 0.005)
-    others = rows.where("bad = 0").select(*[RATIOS[n].alias(n) for n in names]).approxQuantile(names, [0.5, 0.9, 0.99, 1.0], 0.002)
+    quantiles = rows.where("bad = 1").select(*[F.expr(RATIOS[n]).alias(n) for n in names]).approxQuantile(names, steps, 0.005)
+    others = rows.where("bad = 0").select(*[F.expr(RATIOS[n]).alias(n) for n in names]).approxQuantile(names, [0.5, 0.9, 0.99, 1.0], 0.002)
     cuts = {n: sorted({*q, *o}) for n, q, o in zip(names, quantiles, others)}
     rules: list[Rule] = []
     left = rows

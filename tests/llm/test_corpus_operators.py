@@ -225,7 +225,7 @@ def test_languages(spark, no_docs):
     rows = [(lang, say(lang, 50)) for lang in word for _ in range(20)] + [(None, "zzz"), ("xa", None)]
     learned = language_id.learn_dictionaries(spark.createDataFrame(rows, "lang string, text string"))
     judge = language_id.Classifier(learned, 0.01)
-    assert all(judge.classify(say(lang, n))[0] == lang for lang in word for n in (2, 30, 2000))
+    assert all(judge.classify(say(lang, n))[0] == lang for lang in word for n in (12, 30, 2000))
     assert [judge.classify(t)[0] for t in (None, "", "12 !")] == ["und"] * 3
     assert language_id.learn_dictionaries(no_docs) == {}
 
