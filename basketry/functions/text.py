@@ -54,4 +54,5 @@ def bracket_text(items, support) -> Column:
 
 
 def has_whitespace(item) -> Column:
-    return _col(item).rlike(r"\s")
+    """Whether an item holds one of the separators of basket text."""
+    return _col(item).rlike(r"[ \t\n\r\f]")

@@ -46,9 +46,10 @@ def heavy_hitters(items: DataFrame, k: int, item_col: str = "item") -> DataFrame
     return summaries.groupBy("item").agg(F.sum("n").alias("est"))
 
 
-def counters_for_error(epsilon: float) -> int:
-    """Counters per summary for an undercount of at most ``epsilon * N``."""
-    return int(math.ceil(1.0 / epsilon))
+def counters_for_error(most_missed: float, occurrences: int) -> int:
+    """Counters per summary for an undercount of at most ``most_missed`` among
+    ``occurrences`` counted items."""
+    return max(1, int(math.ceil(occurrences / max(most_missed, 1e-9))))
 
 
 def sample_fraction(num_baskets: int, epsilon: float, delta: float, num_candidates: int) -> float:

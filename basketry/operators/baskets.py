@@ -48,7 +48,10 @@ def order_baskets(order_lines: DataFrame) -> DataFrame:
         F.count_distinct("line_no").cast("int").alias("n_lines"),
         F.min("ts").alias("basket_ts"),
         F.min("ingested_at").alias("arrival"),
-        F.min_by("store", "line_no").alias("store"),
+        # rows sharing the first line number are told apart by their times, then by store
+        F.min(
+            F.when(F.col("line_no").isNotNull(), F.struct("line_no", "ts", "ingested_at", "store"))
+        )["store"].alias("store"),
     )
 
 

@@ -116,9 +116,3 @@ def recommend(baskets: DataFrame, rules: DataFrame, id_col: str = "tid") -> Data
     return matched.groupBy(id_col).agg(ordered.alias("_s")).select(
         id_col, F.col("_s.item").alias("suggestions")
     )
-
-
-def top_candidates(candidates: DataFrame, id_col: str, k: int) -> DataFrame:
-    """Keep each basket's ``k`` best candidates by confidence then item."""
-    w = Window.partitionBy(id_col).orderBy(F.col("confidence").desc(), F.col("consequent").asc())
-    return candidates.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k).drop("_r")

@@ -22,7 +22,11 @@ def approx_top_items(
     item at ``share`` and none below ``share - 2 * epsilon``."""
     b = resolved_orders(spark, data_dir, share)
     n = b.num_baskets
-    found = heavy_hitters(b.frame.select(F.explode("items").alias("item")), counters_for_error(epsilon))
+    # the summary misses a share of all item occurrences, of which a basket has several
+    occurrences = b.frame.agg(F.sum(F.size("items"))).first()[0] or 0
+    found = heavy_hitters(
+        b.frame.select(F.explode("items").alias("item")), counters_for_error(epsilon * n, occurrences)
+    )
     return found.where(F.col("est") >= F.lit((share - epsilon) * n)).select(
         "item", F.col("est").cast("bigint").alias("est_baskets")
     )
@@ -47,7 +51,7 @@ def sampled_frequent_itemsets(
     d = int(distinct * 1.05) + 1
     candidates = sum(math.comb(d, k) for k in range(1, max_len + 1))
     p = sample_fraction(n, epsilon, delta, candidates)
-    sample = b.frame if p >= 1.0 else b.frame.sample(withReplacement=False, fraction=p, seed=seed)
+    sample = b.frame.sample(withReplacement=False, fraction=p, seed=seed)
     m = max(int(math.ceil(min_support * n * p - 1e-9)), 1)
     found = frequent_itemsets(sample, m, max_len, id_col="tid")
     est = F.round(F.col("support") / F.lit(p)).cast("bigint")

@@ -91,7 +91,7 @@ def daily_item_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = b.select("day", F.explode("items").alias("item")).groupBy("day", "item").agg(
         F.count("*").alias("baskets")
     )
-    return counts.join(F.broadcast(per_day), "day").select(
+    return counts.join(per_day, "day").select(
         "day", "item", "baskets", (F.col("baskets") / F.col("_n")).alias("share")
     )
 
@@ -152,6 +152,8 @@ def mine_basket_files(
 
     out = output_dir or scratch_path(spark, "mined")
     baskets = line_baskets(read_table(spark, data_dir, "basket_lines"))
+    # the list counts a token as often as it occurs, the itemsets once per basket
+    ranked = materialize(_occurrence_list(spark, data_dir, min_support))
     return mine_to_files(
-        baskets, out, min_support, max_len, num_baskets, id_col="basket_id", mode=mode
+        baskets, out, min_support, max_len, num_baskets, id_col="basket_id", mode=mode, ranked=ranked
     )

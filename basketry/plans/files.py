@@ -43,11 +43,15 @@ def mine_to_files(
     id_col: str | None = None,
     index: bool = False,
     mode: str = "error",
+    ranked: DataFrame | None = None,
 ) -> DataFrame:
     """Mine ``baskets`` and write ``<out>/items`` (ranked ``item count``
     lines), ``<out>/itemsets`` (``[a, b] : <TAB>N`` lines) and, with
     ``index=True``, ``<out>/index``.  Returns the itemsets as read back from
-    the written text."""
+    the written text.
+
+    ``ranked`` (item, occurrences, rank) is the item list to write; without it
+    the frequent items are listed with the number of baskets that hold them."""
     spark = baskets.sparkSession
     validate_support(min_support)
     max_len = validate_max_len(max_len)
@@ -57,7 +61,9 @@ def mine_to_files(
     m = max(min_count_for(min_support, n), 1)
     found = materialize(frequent_itemsets(stored, m, max_len, id_col=id_col))
     singles = found.where(F.col("size") == 1).select(F.col("items")[0].alias("item"), "support")
-    write_item_counts(rank_items(singles), f"{output_path}/items", "rank", mode=mode)
+    if ranked is None:
+        ranked = rank_items(singles).withColumnRenamed("support", "occurrences")
+    write_item_counts(ranked, f"{output_path}/items", "rank", "occurrences", mode=mode)
     write_itemsets(found, f"{output_path}/itemsets", "text", mode=mode)
     if index:
         write_item_index(item_index(found), f"{output_path}/index", mode=mode)

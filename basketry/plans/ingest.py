@@ -65,9 +65,10 @@ def apply_feed(basket_lines: DataFrame, table: str) -> DataFrame:
     """Upsert item counts of files not applied yet into the count table."""
     spark = basket_lines.sparkSession
     version = latest_version(spark, f"{table}/counts")
-    applied = read_current(spark, f"{table}/applied")
     fresh = basket_lines
-    if applied is not None:
+    if version is not None:
+        # each version lists the lines it added; only those of published counts are applied
+        applied = spark.read.parquet(*[f"{table}/applied/v={v}" for v in range(version + 1)])
         fresh = fresh.join(applied, ["source_file", "line_no"], "left_anti")
     baskets = materialize(line_baskets(fresh))
     new = baskets.select("day", F.explode("items").alias("item")).groupBy("item").agg(
@@ -86,11 +87,9 @@ def apply_feed(basket_lines: DataFrame, table: str) -> DataFrame:
                 F.max("last_day").alias("last_day"),
             )
         )
-    files = baskets.select("source_file", "line_no")
-    if applied is not None:
-        files = applied.unionByName(files)
     nxt = 0 if version is None else version + 1
-    commit_version(files, f"{table}/applied", nxt)
+    # publishing the counts publishes both; after a stop in between, a rerun writes this list anew
+    baskets.select("source_file", "line_no").write.mode("overwrite").parquet(f"{table}/applied/v={nxt}")
     commit_version(merged, f"{table}/counts", nxt)
     return read_current(spark, f"{table}/counts")
 

@@ -96,11 +96,3 @@ def broadcast_if_small(df: DataFrame, num_rows: int) -> DataFrame:
     if num_rows <= broadcast_row_limit(df.sparkSession):
         return F.broadcast(df)
     return df
-
-
-def count_and_hint(df: DataFrame) -> tuple[DataFrame, int]:
-    """Materialise a side table, count it and return it with a broadcast hint
-    when small enough."""
-    stored = materialize(df)
-    n = stored.count()
-    return broadcast_if_small(stored, n), n
