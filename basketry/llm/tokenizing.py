@@ -12,6 +12,7 @@ import functools
 import json
 import os
 import re
+import string
 from array import array
 
 import numpy as np
@@ -20,7 +21,7 @@ from tokenizers import Tokenizer
 
 # The split rule of byte-level BPE.
 BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-MOST_WORDS = 900_000
+MOST_WORDS = 1_300_000
 _PLAIN = re.compile(r"[\n\x20-\x7e\xa1-\xac\xae-\u012f\u0131-\u024f]*")
 _AT_SPACE = re.compile(r"(?= \S)")
 _WIDE_SPACE = re.compile(r" (?:\s|$)")
@@ -59,28 +60,39 @@ class WordIds(dict):
         """Ids of one word.  Plain Latin text needs no normalising, so its pieces go to the model directly."""
         if not (word.isascii() or _PLAIN.fullmatch(word)):
             return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, self.dtype).tobytes()
+        if "\n" in word and " " not in word[1:]:
+            # a line feed between two words is a piece of its own
+            lines = word.split("\n")
+            if all(lines) and lines[0] != " ":
+                return self["\n"].join(map(self.__getitem__, lines))
         bare = word[1:] if word[:1] == " " else word
         if bare.isalpha():
             return self.piece_ids(bare.lower() if self.lower else word)
-        # most other words end in a mark
-        stem = word.rstrip(".,;:!?")
+        # most other words end in marks
+        stem = word.rstrip(string.punctuation)
         if stem != word and (stem[1:] if stem[:1] == " " else stem).isalpha():
-            return self[stem] + self.piece_ids(word[len(stem) :])
+            return self[stem] + self[word[len(stem) :]]
         pieces = self.pieces.findall(word.lower() if self.lower else word)
         return b"".join(map(self.piece_ids, pieces))
 
     def piece_ids(self, piece: str) -> bytes:
-        shown = piece.encode("utf-8").decode("latin-1").translate(self.letters)
+        if piece.isascii() and piece[1:].isalpha():
+            shown = piece.replace(" ", self.letters[32])
+        else:
+            shown = piece.encode("utf-8").decode("latin-1").translate(self.letters)
         return array(self.code, [t.id for t in self.model.tokenize(shown)]).tobytes()
 
     def encode(self, text: str | None) -> np.ndarray:
         if not text:
             return np.zeros(0, dtype=self.dtype)
-        if _WIDE_SPACE.search(text):
+        if self.lower and (text.isascii() or _PLAIN.fullmatch(text)):
+            # the tokenizer that lower-cases also drops white space, so " The" and "the" are one word
+            words = text.lower().split(" ")
+        elif "\0" in text or _WIDE_SPACE.search(text):
             words = _AT_SPACE.split(text)
         else:
-            first, *rest = text.split(" ")
-            words = [first, *[" " + w for w in rest]]
+            # cut before each space
+            words = text.replace(" ", "\0 ").split("\0")
         return np.frombuffer(b"".join(map(self.__getitem__, words)), dtype=self.dtype)
 
 

@@ -162,7 +162,7 @@ def test_word_ids_equal_whole_encoding():
         spec = tokenizing.read_tokenizer(name)
         whole = Tokenizer.from_str(spec)
         whole.encode_special_tokens = True
-        for text in [t for t in texts() if t] + ["a  b \n c", "don't I'LL", "é ́x", "a\x1cb \x1c c", "tab\t x  "]:
+        for text in [t for t in texts() if t] + ["a  b \n c", "don't I'LL", "é ́x", "a\x1cb \x1c c", "tab\t x  ", "End.\nNew\n\nline\n", "a\0 b $$$._"]:
             assert tokenizing.word_ids(spec).encode(text).tolist() == whole.encode(text, add_special_tokens=False).ids
 
 
