@@ -47,9 +47,9 @@ class WaveletMatrix:
             steps = np.add.reduceat(np.bitwise_count(packed), np.arange(0, len(packed), STEP // 8), dtype=np.uint32) if len(packed) else []
             planes.append(packed.tobytes())
             counts.append(np.concatenate([[0], np.cumsum(steps)]).astype(np.uint32).tobytes())
-            below = tokens[~ones]
+            below = tokens.compress(~ones)
             zeros.append(len(below))
-            tokens = np.concatenate([below, tokens[ones]])
+            tokens = np.concatenate([below, tokens.compress(ones)])
         return cls(len(tokens), planes, zeros, counts)
 
     def ones_before(self, level: int, i: int) -> int:
@@ -107,8 +107,8 @@ class WaveletMatrix:
         for bit, (plane, zeros) in enumerate(zip(reversed(self.planes), reversed(self.zeros))):
             ones = np.unpackbits(plane, count=self.n).view(bool)
             order = np.empty_like(values)
-            order[~ones] = values[:zeros]
-            order[ones] = values[zeros:] | np.uint32(1 << bit)
+            order[np.flatnonzero(~ones)] = values[:zeros]
+            order[np.flatnonzero(ones)] = values[zeros:] | np.uint32(1 << bit)
             values = order
         return values
 
