@@ -44,16 +44,25 @@ class LexicalIndex:
         idf = np.maximum(0, np.log((n - df + 0.5) / (df + 0.5)))
         norm = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * sizes / sizes.mean())
         self.weight = np.repeat(idf, df) * tf * (SATURATION + 1) / (tf + norm[self.doc])
-        self.slices = [slice(a, a + k) if w > 0 else None for a, k, w in zip(first.tolist(), df.tolist(), idf)]
+        # frequent terms are kept as rows over all documents, which add up faster than postings
+        frequent = (idf > 0) & (df * 8 > n)
+        self.row = np.where(frequent, np.cumsum(frequent) - 1, -1)
+        self.rows = np.zeros((frequent.sum(), n), dtype=np.float32)
+        own = np.repeat(self.row, df)
+        self.rows[own[own >= 0], self.doc[own >= 0]] = self.weight[own >= 0]
+        listed = (idf > 0) & ~frequent
+        self.slices = [slice(a, a + k) if keep else None for a, k, keep in zip(first.tolist(), df.tolist(), listed.tolist())]
         self.n = n
 
     def scores(self, query: np.ndarray) -> np.ndarray:
         """Scores of all documents for the terms of ``query``."""
-        places = np.searchsorted(self.terms, np.unique(query)).tolist()
-        found = [s for s in map(self.slices.__getitem__, places) if s]
+        places = np.searchsorted(self.terms, np.flatnonzero(np.bincount(query) > 0))
+        rows = self.row[places]
+        total = self.rows[rows[rows >= 0]].sum(axis=0)
+        found = [s for s in map(self.slices.__getitem__, places.tolist()) if s]
         if not found:
-            return np.zeros(self.n)
-        return np.bincount(
+            return total
+        return total + np.bincount(
             np.concatenate([self.doc[s] for s in found]), np.concatenate([self.weight[s] for s in found]), self.n
         )
 
