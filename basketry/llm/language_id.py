@@ -41,7 +41,8 @@ def learn_dictionaries(examples: DataFrame, texts_per_language: int = 80, chars_
     counts = known.groupBy("lang").agg(F.count("*").alias("n"))
     place = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
     sample = (
-        known.join(counts, "lang").where(place <= texts_per_language / F.col("n"))
+        # one short row per language, fewer bytes than the dictionaries that every task gets
+        known.join(F.broadcast(counts), "lang").where(place <= texts_per_language / F.col("n"))
         .select("lang", F.substring("text", 1, chars_per_text).alias("text")).distinct()
         .collect()
     )
