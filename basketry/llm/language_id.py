@@ -27,6 +27,12 @@ from basketry.llm.common import fold, read_table
 PIECE = 2_000  # characters compressed at a time, so that the dictionary keeps its weight
 SHORT = 400  # texts up to this many characters are also measured word by word
 UNKNOWN = "und"
+# The fast strategy leaves letters without a match uncompressed.  Coding them by
+# their frequency would favour every dictionary alike and hide what a match saves.
+SETTINGS = {
+    "strategy": zstandard.STRATEGY_FAST, "target_length": 1, "min_match": 4,
+    "window_log": 20, "hash_log": 17, "chain_log": 16, "search_log": 1,
+}
 _LETTERS = re.compile(r"[^\W\d_]+")
 
 
@@ -56,12 +62,13 @@ class Classifier:
     def __init__(self, dictionaries: dict[str, bytes], least_margin: float):
         self.languages, self.least_margin = sorted(dictionaries), least_margin
         self.pack = []
+        settings = zstandard.ZstdCompressionParameters(
+            write_content_size=False, write_checksum=False, write_dict_id=False, **SETTINGS
+        )
         for lang in self.languages:
             content = zstandard.ZstdCompressionDict(dictionaries[lang], dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-            content.precompute_compress(level=3)
-            self.pack.append(zstandard.ZstdCompressor(
-                dict_data=content, write_content_size=False, write_checksum=False, write_dict_id=False
-            ).compress)
+            content.precompute_compress(compression_params=settings)
+            self.pack.append(zstandard.ZstdCompressor(dict_data=content, compression_params=settings).compress)
 
     def sizes(self, text: str) -> np.ndarray:
         """Compressed size of the whole text with each dictionary."""
