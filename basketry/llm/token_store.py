@@ -103,12 +103,12 @@ class WaveletMatrix:
 
     def tokens(self) -> np.ndarray:
         """The whole sequence."""
-        values = np.zeros(self.n, dtype=np.uint32)
+        values = np.zeros(self.n, dtype=np.uint16 if len(self.planes) <= 16 else np.uint32)
         for bit, (plane, zeros) in enumerate(zip(reversed(self.planes), reversed(self.zeros))):
             ones = np.unpackbits(plane, count=self.n).view(bool)
             order = np.empty_like(values)
             order[np.flatnonzero(~ones)] = values[:zeros]
-            order[np.flatnonzero(ones)] = values[zeros:] | np.uint32(1 << bit)
+            order[np.flatnonzero(ones)] = values[zeros:] | values.dtype.type(1 << bit)
             values = order
         return values
 

@@ -24,7 +24,6 @@ BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N
 MOST_WORDS = 1_300_000
 _PLAIN = re.compile(r"[\n\x20-\x7e\xa1-\xac\xae-\u012f\u0131-\u024f]*")
 _AT_SPACE = re.compile(r"(?= \S)")
-_WIDE_SPACE = re.compile(r" (?:\s|$)")
 
 
 def byte_letters() -> dict[int, str]:
@@ -49,8 +48,13 @@ class WordIds(dict):
         self.letters = byte_letters()
         self.model = self.tokenizer.model
         self.code = "H" if self.dtype.itemsize == 2 else "I"
+        self.wide = False
 
     def __missing__(self, word: str) -> bytes:
+        if word[:1] == " " and (word == " " or word[1].isspace()):
+            # a space before white space is no place to cut; not remembered, so that every such text is noticed
+            self.wide = True
+            return self.word_ids(word)
         if len(self) >= MOST_WORDS:
             self.clear()
         ids = self[word] = self.word_ids(word)
@@ -87,12 +91,16 @@ class WordIds(dict):
             return np.zeros(0, dtype=self.dtype)
         if self.lower and (text.isascii() or _PLAIN.fullmatch(text)):
             # the tokenizer that lower-cases also drops white space, so " The" and "the" are one word
-            words = text.lower().split(" ")
-        elif "\0" in text or _WIDE_SPACE.search(text):
-            words = _AT_SPACE.split(text)
-        else:
-            # cut before each space
-            words = text.replace(" ", "\0 ").split("\0")
+            return self.joined(text.lower().split(" "))
+        if "\0" not in text:
+            # cut before each space, which is right unless white space follows one
+            self.wide = False
+            ids = self.joined(text.replace(" ", "\0 ").split("\0"))
+            if not self.wide:
+                return ids
+        return self.joined(_AT_SPACE.split(text))
+
+    def joined(self, words: list[str]) -> np.ndarray:
         return np.frombuffer(b"".join(map(self.__getitem__, words)), dtype=self.dtype)
 
 
