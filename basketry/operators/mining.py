@@ -5,16 +5,17 @@ size cap ``max_len``, return every itemset ``X`` with ``1 <= |X| <= max_len``
 whose support (number of baskets, or summed weights, containing all of ``X``)
 is at least ``min_count``.
 
-Level-wise strategy (the default).  Baskets are pruned to frequent items and
-sorted.  A row ``(prefix, tail, weight)`` stands for one basket that contains
-the frequent itemset ``prefix``; ``tail`` holds the basket's items sorting
-after the prefix's last item.  Extending a row by each tail item yields every
+Level-wise strategy (the default).  Baskets are pruned to frequent items,
+sorted and stored once.  A row ``(items, prefix, pos)`` stands for one basket
+that contains the frequent itemset ``prefix``, whose last item is the
+basket's item number ``pos``.  Extending a row by each later item yields every
 candidate of the next size exactly once per basket, so a ``groupBy`` on the
-new prefix counts supports exactly.  Rows whose new prefix is not frequent are
-dropped with a ``left_semi`` join against the level's result, which is
-broadcast only when its counted size is small enough.  Each level costs one
-shuffle of partially aggregated counts, and the size cap stops the search
-early instead of filtering afterwards.
+new prefix counts supports exactly.  Each level is built anew from the stored
+baskets in one pass: extend, keep frequent prefixes by a broadcast semi-join,
+extend again.  Rows exist only in flight, and only partially aggregated counts
+are shuffled.  Where a level has too many frequent prefixes to broadcast, its
+rows are stored without their baskets' items and joined back to them.  The
+size cap stops the search early instead of filtering afterwards.
 
 Groups.  Optional ``group_cols`` mine every group (a store, a week, a
 request) separately in the same jobs.  The threshold and the cap may be
@@ -31,7 +32,7 @@ from pyspark.sql import functions as F
 
 from basketry.functions.text import empty_strings
 from basketry.operators.items import validate_max_len
-from basketry.runtime import broadcast_if_small, materialize
+from basketry.runtime import broadcast_if_small, broadcast_row_limit, materialize
 
 ITEMSET_COLUMNS = ["items", "size", "support"]
 
@@ -58,7 +59,7 @@ def _extend(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Every one-item extension of every row: the next level's candidates.
 
     Used where rows carry their own ``tail`` (subset counting); the miner
-    keeps positions instead, see ``_extend_from``.
+    keeps positions instead, see ``_extend_in_basket``.
     """
     return rows.select(
         *keys,
@@ -80,38 +81,12 @@ def _extend(rows: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def _extend_from(rows: DataFrame, baskets: DataFrame, keys: list[str], id_cols: list[str]) -> DataFrame:
-    """Extend each ``(basket, prefix, pos)`` row by every item of its basket
-    after position ``pos``.
-
-    Rows keep only the position of the prefix's last item; the basket's items
-    come from a join with the pruned baskets, which are partitioned by basket
-    once.  A long basket therefore stores one small row per frequent prefix
-    instead of a copy of its remaining items.
-    """
-    joined = rows.join(baskets, [*keys, *id_cols])
-    ext = joined.select(
-        *keys,
-        *id_cols,
-        "_mc",
-        "_ml",
-        "_w",
-        "_w2",
-        "prefix",
-        "pos",
-        F.size("items").alias("_n"),
-        F.posexplode(F.slice("items", F.col("pos") + 1, F.size("items") - F.col("pos"))).alias("_p", "_item"),
-    )
-    return ext.select(
-        *keys,
-        *id_cols,
-        "_mc",
-        "_ml",
-        "_w",
-        "_w2",
-        F.array_append("prefix", F.col("_item")).alias("prefix"),
-        (F.col("pos") + F.col("_p") + 1).alias("pos"),
-        "_n",
+def _extend_in_basket(rows: DataFrame) -> DataFrame:
+    """Extend each ``prefix`` by every item of its basket after position ``pos``."""
+    rest = F.slice("items", F.col("pos") + 1, F.size("items") - F.col("pos"))
+    others = [c for c in rows.columns if c not in ("prefix", "pos")]
+    return rows.select(*others, "prefix", "pos", F.posexplode(rest).alias("_p", "_item")).select(
+        *others, F.array_append("prefix", F.col("_item")).alias("prefix"), (F.col("pos") + F.col("_p") + 1).alias("pos")
     )
 
 
@@ -155,19 +130,17 @@ def _levelwise(
     parts = int(prepared.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pruned = materialize(
         occ.join(frequent, [*keys, "item"], "left_semi")
+        .repartition(parts, *keys, *id_cols)
         .groupBy(*keys, *id_cols, "_mc", "_ml", "_w", "_w2")
         .agg(F.array_sort(F.collect_list("item")).alias("items"))
         .where((F.size("items") >= 2) & _within_cap(2))
-        .repartition(parts, *keys, *id_cols)
     )
-    rows = (
-        pruned.select(*keys, *id_cols, F.posexplode("items").alias("pos", "_item"), F.size("items").alias("_n"))
-        .where(F.col("pos") + 1 < F.col("_n"))
-        .select(*keys, *id_cols, F.array("_item").alias("prefix"), (F.col("pos") + 1).alias("pos"))
+    rows = pruned.select("*", F.posexplode("items").alias("pos", "_item")).select(
+        *pruned.columns, F.array("_item").alias("prefix"), (F.col("pos") + 1).alias("pos")
     )
     level = 2
     while True:
-        cand = _extend_from(rows, pruned, keys, id_cols).where(_within_cap(level))
+        cand = _extend_in_basket(rows).where(_within_cap(level))
         found = materialize(_count_level(cand, keys))
         n_found = found.count()
         if n_found == 0:
@@ -183,14 +156,14 @@ def _levelwise(
         )
         if max_levels is not None and level >= max_levels:
             break
-        keep = broadcast_if_small(found.select(*keys, "prefix"), n_found)
-        next_rows = materialize(
-            cand.where(F.col("pos") < F.col("_n"))
-            .join(keep, [*keys, "prefix"], "left_semi")
-            .select(*keys, *id_cols, "prefix", "pos")
-        )
-        rows.unpersist()
-        rows = next_rows
+        keep = found.select(*keys, "prefix")
+        open_ended = cand.where(F.col("pos") < F.size("items"))
+        if n_found <= broadcast_row_limit(prepared.sparkSession):
+            rows = open_ended.join(F.broadcast(keep), [*keys, "prefix"], "left_semi")
+        else:
+            # this join shuffles its rows, so they leave their basket's items behind and fetch them afterwards
+            narrow = open_ended.select(*keys, *id_cols, "prefix", "pos")
+            rows = materialize(narrow.join(keep, [*keys, "prefix"], "left_semi")).join(pruned, [*keys, *id_cols])
         level += 1
     return _union(results)
 

@@ -43,6 +43,17 @@ def test_levelwise_matches_brute_force(spark):
             assert as_set(frequent_itemsets(b, m, k)) == brute(rows, m, k)
 
 
+def test_levels_too_large_to_broadcast(spark):
+    rows = random_baskets(4)
+    b = baskets_df(spark, rows)
+    spark.conf.set("spark.basketry.broadcastRowLimit", "1")
+    try:
+        assert as_set(frequent_itemsets(b, 2, None, id_col="tid")) == brute(rows, 2)
+        assert as_set(frequent_itemsets(b, 2, 4)) == brute(rows, 2, 4)
+    finally:
+        spark.conf.unset("spark.basketry.broadcastRowLimit")
+
+
 def test_fpgrowth_matches_brute_force(spark):
     rows = random_baskets(7)
     b = baskets_df(spark, rows)
