@@ -18,9 +18,10 @@ from basketry.operators.baskets import feed_day, first_loads, line_baskets
 from basketry.operators.items import item_counts, min_count_for, rank_items
 from basketry.operators.mining import frequent_itemsets
 from basketry.plans.common import feed, orders, resolved_feed
+from basketry.plans.files import mine_files, mine_to_files, ranked_occurrences
 from basketry.runtime import materialize, scratch_path
 from basketry.sources.tables import read_table
-from basketry.sources.text import write_item_counts, write_itemsets
+from basketry.sources.text import write_item_counts
 
 FEED_SUPPORT = 0.005
 
@@ -51,16 +52,8 @@ def item_occurrence_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _occurrence_list(spark: SparkSession, data_dir: str, min_support: float):
     """Token occurrences over first-load baskets, thresholded and ranked."""
-    lines = materialize(
-        first_loads(read_table(spark, data_dir, "basket_lines")).select(
-            line_tokens("line").alias("tokens")
-        )
-    )
-    n = lines.count()
-    m = min_count_for(min_support, n)
-    counts = item_counts(lines, "tokens", occurrences=True).withColumnRenamed("support", "occurrences")
-    ranked = rank_items(counts.where(F.col("occurrences") >= max(m, 1)), "occurrences")
-    return ranked.select("item", "occurrences", "rank")
+    lines = first_loads(read_table(spark, data_dir, "basket_lines"))
+    return ranked_occurrences(lines.select(line_tokens("line").alias("tokens")), min_support)
 
 
 def frequent_item_list(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -148,8 +141,6 @@ def mine_basket_files(
     """The whole file-to-file job over the feed: resolve ``ceil(s * N)`` on
     all baskets before pruning, mine itemsets up to ``max_len``, and write
     the ranked item list and the itemsets as text."""
-    from basketry.plans.files import mine_to_files
-
     out = output_dir or scratch_path(spark, "mined")
     baskets = line_baskets(read_table(spark, data_dir, "basket_lines"))
     # the list counts a token as often as it occurs, the itemsets once per basket
@@ -157,3 +148,14 @@ def mine_basket_files(
     return mine_to_files(
         baskets, out, min_support, max_len, num_baskets, id_col="basket_id", mode=mode, ranked=ranked
     )
+
+
+def mine_text_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, min_support: float = 0.002, max_len: int = 3
+) -> DataFrame:
+    """Lay the feed down as plain text, one basket per line, and mine those
+    files into a ranked item list and itemsets of up to ``max_len`` items."""
+    out = output_dir or scratch_path(spark, "text_feed")
+    line = F.translate(F.coalesce("line", F.lit("")), "\r\n", "  ")
+    first_loads(read_table(spark, data_dir, "basket_lines")).select(line.alias("value")).write.text(f"{out}/feed")
+    return mine_files(spark, f"{out}/feed", f"{out}/mined", min_support, max_len)

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketry.functions.text import distinct_tokens, line_tokens
 from basketry.operators.items import (
     item_counts,
     min_count_for,
@@ -17,7 +18,7 @@ from basketry.operators.mining import frequent_itemsets
 from basketry.operators.itemsets import item_index
 from basketry.runtime import materialize
 from basketry.sources.text import (
-    read_baskets,
+    read_text_lines,
     write_item_counts,
     write_item_index,
     write_itemsets,
@@ -34,6 +35,15 @@ def _refuse_existing(spark: SparkSession, path: str, mode: str) -> None:
         raise FileExistsError(f"output folder exists: {path}; pass mode='overwrite' to replace it")
 
 
+def ranked_occurrences(lines: DataFrame, min_support: float) -> DataFrame:
+    """Items of ``lines`` (tokens) that occur at least ``ceil(s * N)`` times,
+    every repeat counted, with their rank: ``item, occurrences, rank``."""
+    stored = materialize(lines.select("tokens"))
+    least = max(min_count_for(min_support, stored.count()), 1)
+    counts = item_counts(stored, "tokens", occurrences=True).withColumnRenamed("support", "occurrences")
+    return rank_items(counts.where(F.col("occurrences") >= least), "occurrences").select("item", "occurrences", "rank")
+
+
 def mine_to_files(
     baskets: DataFrame,
     output_path: str,
@@ -80,8 +90,18 @@ def mine_files(
     index: bool = False,
     mode: str = "error",
 ) -> DataFrame:
-    """Read basket text (file, folder or glob), mine it and write the results."""
-    baskets = read_baskets(spark, input_path).withColumn(
-        "bid", F.concat_ws(":", "file", F.col("line_no").cast("string"))
+    """Read basket text (file, folder or glob), mine it and write the results.
+
+    The item list counts a token as often as it occurs, the itemsets count
+    each line once."""
+    lines = materialize(
+        read_text_lines(spark, input_path).select(
+            F.concat_ws(":", "file", F.col("line_no").cast("string")).alias("bid"),
+            line_tokens("line").alias("tokens"),
+            distinct_tokens("line").alias("items"),
+        )
+    )
+    ranked = materialize(ranked_occurrences(lines, min_support))
+    return mine_to_files(
+        lines.select("bid", "items"), output_path, min_support, max_len, num_baskets, "bid", index, mode, ranked
     )
-    return mine_to_files(baskets, output_path, min_support, max_len, num_baskets, "bid", index, mode)

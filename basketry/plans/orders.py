@@ -271,6 +271,29 @@ def store_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     return _grouped_mining(b, "store", 0.01, 2).select("store", "items", "size", "support")
 
 
+def rule_lift_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rules of up to three items in at least 1% of a store's orders, with
+    confidence and lift within that store, to compare stores."""
+    b = materialize(orders(spark, data_dir, ("tid", "items", "store")))
+    found = materialize(_grouped_mining(b, "store", 0.01, 3).select("store", "items", "size", "support"))
+    rules = found.where("size >= 2").select("store", "items", F.explode("items").alias("consequent"), "support").select(
+        "store", F.array_remove("items", F.col("consequent")).alias("antecedent"), "consequent", "support"
+    )
+    left = found.select("store", F.col("items").alias("antecedent"), F.col("support").alias("_left"))
+    right = found.where("size = 1").select(
+        "store", F.col("items")[0].alias("consequent"), F.col("support").alias("_right")
+    )
+    sizes = b.groupBy("store").agg(F.count("*").alias("_n"))
+    confidence = F.col("support") / F.col("_left")
+    return (
+        rules.join(left, ["store", "antecedent"]).join(right, ["store", "consequent"]).join(sizes, "store")
+        .select(
+            "store", "antecedent", "consequent", "support", confidence.alias("confidence"),
+            (confidence * F.col("_n") / F.col("_right")).alias("lift"),
+        )
+    )
+
+
 def weekly_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Itemsets of up to two items in at least 0.5% of each ISO week's orders;
     a basket belongs to the week of its earliest scan."""

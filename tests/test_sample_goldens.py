@@ -7,7 +7,8 @@ from basketry.operators import baskets as B
 from basketry.operators.items import item_counts, rank_items, support_threshold
 from basketry.operators.itemsets import item_index
 from basketry.operators.mining import frequent_itemsets, itemsets_containing
-from basketry.sources.text import index_lines, read_lines_in_order, write_itemsets
+from basketry.plans.files import mine_files
+from basketry.sources.text import index_lines, read_itemsets, read_lines_in_order, write_itemsets
 
 SAMPLE_LINES = ["1 3 4 2 5", "2 3 5", "1 2 3 5", "2 5 ", "2 5 6 1", "1 2 3 4"]
 
@@ -99,3 +100,20 @@ def test_tied_items_keep_every_itemset(spark):
     got = as_set(frequent_itemsets(b, 1, None, id_col="tid"))
     assert len(got) == 28
     assert (("c", "i", "z"), 2) in got and (("c", "i"), 3) in got
+
+
+def test_mining_text_files(spark, scratch):
+    with open(f"{scratch}/baskets.txt", "w") as f:
+        f.write("\n".join(SAMPLE_LINES) + "\n")
+    found = as_set(mine_files(spark, f"{scratch}/baskets.txt", f"{scratch}/out", 0.5))
+    assert found == as_set(frequent_itemsets(sample(spark), 3, id_col="tid"))
+    assert as_set(read_itemsets(spark, f"{scratch}/out/itemsets")) == found
+
+
+def test_item_list_of_text_files_counts_repeats(spark, scratch):
+    # "c\x0bd" is one item: a vertical tab separates nothing
+    with open(f"{scratch}/baskets.txt", "w") as f:
+        f.write("a a a b\nb c\x0bd\n\nc\x0bd a\n")
+    mine_files(spark, f"{scratch}/baskets.txt", f"{scratch}/out", 0.5)
+    lines = [r.line for r in read_lines_in_order(spark, f"{scratch}/out/items").orderBy("line_no").collect()]
+    assert lines == ["a 4", "b 2", "c\x0bd 2"]
