@@ -183,6 +183,25 @@ def test_packing_covers_every_id_once(docs, no_docs):
     assert packing.pack_documents(no_docs, spec, end_id=1).count() == 0
 
 
+def test_related_documents_are_packed_together(spark, monkeypatch):
+    # invented subjects of eight documents each, in a corpus of about 80 shards
+    monkeypatch.setattr(packing, "SHARD_BYTES", 8_000)
+    rng = random.Random(8)
+    common = sentence(rng, 2000).split()
+    rows = []
+    for subject in range(100):
+        own = sentence(rng, 25).split()
+        rows += [(8 * subject + k, " ".join(rng.choice(own if rng.random() < 0.5 else common) for _ in range(150))) for k in range(8)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    pieces = packing.pack_documents(docs, tokenizing.read_tokenizer("word_bpe_49k.json"), end_id=1, length=1024).collect()
+    assert {p.doc_id for p in pieces} == set(range(800))
+    together = collections.defaultdict(set)
+    for p in pieces:
+        together[p.sequence_id].add(p.doc_id)
+    met = {a for own in together.values() for a in own if any(a != b and a // 8 == b // 8 for b in own)}
+    assert len(met) > 0.7 * 800
+
+
 def test_token_store_round_trip(spark, docs, scratch):
     spec = tokenizing.read_tokenizer("byte_bpe_50k.json")
     token_store.write_token_store(docs, f"{scratch}/store", spec, end_id=2)
