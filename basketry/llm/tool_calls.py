@@ -1,4 +1,4 @@
-"""Linking the tool calls of chats to their results, as canonical JSON records.
+"""Chats with tool calls as canonical JSON records, each call linked to its result.
 
 Calls and results are joined by conversation and call id.  An argument may
 refer to the result of another call as ``"@call_id"``; calls are ranked so
@@ -7,7 +7,12 @@ tool's parameters, and every call with its result becomes one JSON record with
 sorted keys.  There is one row per call, ordered by (conv_id, turn, level,
 call_index), so a very long conversation never gathers in one task.
 
-``status`` is the first that applies: ``bad_json``, ``unknown_tool``,
+``format_chats`` adds the messages: each becomes a record too, before the calls
+it makes.  Only a result that is already part of a call's record has none of
+its own.  Messages have the status ``message``, results that match no call
+``no_call``, and further results of an answered call ``repeated_result``.
+
+The ``status`` of a call is the first that applies: ``bad_json``, ``unknown_tool``,
 ``bad_arguments``, ``unresolved`` (refers to a missing call, to itself or in a
 circle), ``no_result`` or ``ok``.
 
@@ -22,7 +27,7 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Parameter types and how the values of each show up in parsed JSON.
@@ -108,3 +113,32 @@ def link_tool_calls(messages: DataFrame, tools: Tools) -> DataFrame:
     return linked.select(
         "conv_id", "turn", "level", "call_index", "call_id", "name", status.alias("status"), record.alias("record")
     )
+
+
+def format_chats(messages: DataFrame, tools: Tools) -> DataFrame:
+    """One row per message and call of ``messages``, with the columns of ``link_tool_calls``.
+
+    Sorted by (conv_id, turn, level, call_index), nulls first, a message comes
+    before its calls.
+    """
+    is_result = F.coalesce(F.col("role") == "tool", F.lit(False))
+    called = (
+        messages.select("conv_id", F.explode("calls").alias("call")).select("conv_id", F.col("call.id").alias("call_id"))
+        .where("call_id is not null").distinct().withColumn("called", F.lit(True))
+    )
+    # the same order as that by which a call chooses its result
+    earliest = Window.partitionBy("conv_id", "call_id").orderBy("turn", "content")
+    results = (
+        messages.where(is_result & F.col("call_id").isNotNull()).withColumn("place", F.row_number().over(earliest))
+        .join(called, ["conv_id", "call_id"], "left")
+        .withColumn("status", F.when(F.col("called").isNull(), "no_call").when(F.col("place") > 1, "repeated_result"))
+        .where("status is not null")
+    )
+    others = messages.where(~is_result | F.col("call_id").isNull()).withColumn("status", F.when(is_result, "no_call").otherwise("message"))
+    columns = ["conv_id", "turn", "role", "content", "call_id", "status"]
+    record = F.to_json(F.struct("call_id", "content", "role"))
+    alone = others.select(*columns).unionByName(results.select(*columns)).select(
+        "conv_id", "turn", F.lit(None).cast("int").alias("level"), F.lit(None).cast("int").alias("call_index"), "call_id",
+        F.lit(None).cast("string").alias("name"), "status", record.alias("record"),
+    )
+    return alone.unionByName(link_tool_calls(messages, tools))

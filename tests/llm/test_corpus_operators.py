@@ -265,3 +265,21 @@ def test_tool_calls(spark):
     }
     assert (found["a"].level, found["b"].level) == (0, 1)
     assert found["a"].record == r'{"arguments":"{\"n\":2,\"text\":\"x\"}","id":"a","name":"find","result":"r-a"}'
+
+
+def test_chats_keep_every_message(spark):
+    # invented chat turns
+    schema = "conv_id long, turn int, role string, content string, calls array<struct<id:string,name:string,arguments:string>>, call_id string"
+    rows = [
+        (1, 0, "system", "be brief", None, None), (1, 1, "user", "hello", None, None),
+        (1, 2, "assistant", "wait", [("a", "find", "{}")], None), (1, 3, "tool", "found", None, "a"),
+        (1, 4, "tool", "again", None, "a"), (1, 5, "tool", "lost", None, "z"), (1, 6, "tool", "nameless", None, None),
+        (2, 0, "tool", "elsewhere", None, "a"), (None, None, None, None, None, None),
+    ]
+    found = tool_calls.format_chats(spark.createDataFrame(rows, schema), {"find": {}}).orderBy("conv_id", "turn", "level", "call_index").collect()
+    assert [(r.conv_id, r.turn, r.call_id, r.status) for r in found] == [
+        (None, None, None, "message"), (1, 0, None, "message"), (1, 1, None, "message"), (1, 2, None, "message"), (1, 2, "a", "ok"),
+        (1, 4, "a", "repeated_result"), (1, 5, "z", "no_call"), (1, 6, None, "no_call"), (2, 0, "a", "no_call"),
+    ]
+    assert found[2].record == '{"content":"hello","role":"user"}'
+    assert found[4].record == '{"arguments":"{}","id":"a","name":"find","result":"found"}'
