@@ -10,12 +10,15 @@ anchor, so every repeat is seen at one.  Anchors whose seed occurs only once
 are dropped.  Then
 
 1. every task sorts the suffixes at its anchors, merges equal ones and writes
-   the sorted run front-coded: shared prefix length and the bytes after it;
+   the sorted run front-coded: shared prefix length and the bytes after it.
+   A suffix carries a key and the number of its places; the places themselves
+   stay rows of a table;
 2. runs are exchanged by seed, so that equal beginnings meet;
 3. a loser tree merges the runs.  It knows how much each candidate shares with
    the last winner and only ever compares bytes behind that;
 4. suffixes that share a seed are neighbours now; the windows around their
-   anchors are compared, and repeated ones become spans to remove.
+   anchors are compared, and repeated ones become spans to remove, which the
+   key brings back to all their places.
 
 A seed with very many different surroundings does not gather in one task: its
 windows are handed on as fingerprints, which Spark counts across tasks.
@@ -28,6 +31,7 @@ inside a character lose the rest of that character.
 
 from __future__ import annotations
 
+import hashlib
 import zlib
 from collections.abc import Iterator
 
@@ -44,9 +48,10 @@ from basketry.llm.text_hashing import Substrings, slices
 SEED = 64
 RUN_SUFFIXES = 100_000
 WINDOWS_AT_ONCE = 2_000_000
-JUDGED = ["row_key", "start", "end", "window"]
+# Spans (around, start, end), undecided ones with the window's hash and its count, and places (around, start, row_key).
+JUDGED = ["around", "start", "end", "window", "n", "row_key"]
 
-Suffix = tuple[bytes, bytes, list[tuple[int, int]]]  # bytes from the anchor on, bytes before it, owners
+Suffix = tuple[bytes, bytes, list[tuple[int, int]]]  # bytes from the anchor on, bytes before it, key and number of places
 
 
 def first_minima(values: np.ndarray, width: int) -> np.ndarray:
@@ -177,14 +182,25 @@ def merge_runs(runs: list[Iterator[tuple[int, Suffix]]]) -> Iterator[tuple[int,
             node //= 2
 
 
+def around_key(suffix: bytes, left: bytes) -> int:
+    return int.from_bytes(hashlib.blake2b(left + suffix, digest_size=8).digest(), "little", signed=True)
+
+
 def sorted_runs(length: int, parts: int):
-    """Cut the suffixes at each text's anchors and write them as sorted runs, dealt by seed."""
+    """Cut the suffixes at each text's anchors and write them as sorted runs, dealt by seed, and their places."""
 
     def flush(found: dict[tuple[bytes, bytes], list]) -> pd.DataFrame:
         dealt: dict[int, list[Suffix]] = {}
+        places = []
         for suffix, left in sorted(found):
-            dealt.setdefault(zlib.crc32(suffix[:SEED]) % parts, []).append((suffix, left, found[suffix, left]))
-        return pd.DataFrame({"part": list(dealt), "run": [write_run(s) for s in dealt.values()]})
+            key, own = around_key(suffix, left), found[suffix, left]
+            dealt.setdefault(zlib.crc32(suffix[:SEED]) % parts, []).append((suffix, left, [(key, len(own))]))
+            places += [(key, start, row_key) for row_key, start in own]
+        table = np.array(places, dtype=np.int64).T.tobytes()
+        return pd.DataFrame({
+            "part": [*dealt, zlib.crc32(table) % parts], "run": [*map(write_run, dealt.values()), None],
+            "places": [None] * len(dealt) + [table],
+        })
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         unpack = zstandard.ZstdDecompressor().decompress
@@ -210,7 +226,7 @@ def sorted_runs(length: int, parts: int):
 def repeated_windows(group: list[Suffix], length: int) -> pd.DataFrame:
     """Spans covered by windows that occur at least twice in complete seed groups."""
     hashes, which, at = window_hashes(group, length)
-    owners = np.array([len(own) for _, _, own in group])
+    owners = np.array([n for _, _, [(_, n)] in group])
     _, inverse = np.unique(hashes, return_inverse=True)
     repeated = np.flatnonzero(np.bincount(inverse, weights=owners[which])[inverse] > 1)
     # neighbouring repeated windows of one text make one span
@@ -218,11 +234,10 @@ def repeated_windows(group: list[Suffix], length: int) -> pd.DataFrame:
     first = repeated[np.concatenate([[True], apart])] if len(repeated) else repeated
     last = repeated[np.concatenate([apart, [True]])] if len(repeated) else repeated
     rows = [
-        (key, start + i, start + j + length, None)
+        (group[k][2][0][0], i, j + length, None, None, None)
         for k, i, j in zip(which[first].tolist(), at[first].tolist(), at[last].tolist())
-        for key, start in group[k][2]
     ]
-    return pd.DataFrame(rows, columns=JUDGED).astype({"window": "Int64"})
+    return pd.DataFrame(rows, columns=JUDGED).astype("Int64")
 
 
 def window_hashes(group: list[Suffix], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -240,18 +255,25 @@ def open_windows(group: list[Suffix], length: int) -> pd.DataFrame:
     """One row with a fingerprint for every window of a seed too common to judge in one task."""
     hashes, which, at = window_hashes(group, length)
     rows = [
-        (key, start + i, start + i + length, h)
+        (group[k][2][0][0], i, i + length, h, group[k][2][0][1], None)
         for h, k, i in zip(hashes.view(np.int64).tolist(), which.tolist(), at.tolist())
-        for key, start in group[k][2]
     ]
-    return pd.DataFrame(rows, columns=JUDGED)
+    return pd.DataFrame(rows, columns=JUDGED).astype("Int64")
+
+
+def place_rows(table: bytes) -> pd.DataFrame:
+    around, start, row_key = np.frombuffer(table, np.int64).reshape(3, -1)
+    return pd.DataFrame({"around": around, "start": start, "row_key": row_key}).reindex(columns=JUDGED).astype("Int64")
 
 
 def merge_and_compare(length: int):
-    """Merge the runs of a partition and judge the windows of each seed."""
+    """Merge the runs of a partition and judge the windows of each seed; places pass through."""
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        runs = [read_run(r) for frame in frames for r in frame["run"]]
+        runs = []
+        for frame in frames:
+            runs += map(read_run, frame["run"].dropna())
+            yield from map(place_rows, frame["places"].dropna())
         ready: list[Suffix] = []  # complete groups of suffixes that share a seed
         group: list[Suffix] = []  # the current one
         waiting, own, common = 0, 0, False
@@ -260,7 +282,7 @@ def merge_and_compare(length: int):
                 if common and group:
                     yield open_windows(group, length)
                 elif not common:
-                    ready, waiting = ready + group if len(group) > 1 or group and len(group[0][2]) > 1 else ready, waiting + own
+                    ready, waiting = ready + group if len(group) > 1 or group and group[0][2][0][1] > 1 else ready, waiting + own
                     if waiting >= WINDOWS_AT_ONCE:
                         yield repeated_windows(ready, length)
                         ready, waiting = [], 0
@@ -284,6 +306,16 @@ def row_key(docs: DataFrame) -> Column:
     return F.xxhash64(docs["doc_id"], docs["text"])
 
 
+def joined_spans(spans: DataFrame, key: str) -> DataFrame:
+    """``spans`` (key, start, end) with those of one key that touch or overlap made one."""
+    along = Window.partitionBy(key).orderBy("start", "end")
+    reached = F.max("end").over(along.rowsBetween(Window.unboundedPreceding, -1))
+    islands = spans.withColumn("opens", F.when(F.col("start") <= reached, 0).otherwise(1)).withColumn(
+        "island", F.sum("opens").over(along.rowsBetween(Window.unboundedPreceding, 0))
+    )
+    return islands.groupBy(key, "island").agg(F.min("start").alias("start"), F.max("end").alias("end")).drop("island")
+
+
 def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     """row_key and ``removed``, the sorted disjoint (start, end) in bytes, of rows with repeats."""
     if not SEED < length < 4000:
@@ -297,24 +329,23 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     judged = (
         texts.mapInPandas(compress_texts, "row_key long, text binary")
         .join(wanted, "row_key")
-        .mapInPandas(sorted_runs(length, parts), "part int, run binary")
+        .mapInPandas(sorted_runs(length, parts), "part int, run binary, places binary")
         .repartition("part")
-        .mapInPandas(merge_and_compare(length), "row_key long, start long, end long, window long")
+        .mapInPandas(merge_and_compare(length), ", ".join(f"{c} long" for c in JUDGED))
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
+    span = ["around", "start", "end"]
     unsettled = judged.where("window is not null")
-    twice = unsettled.groupBy("window").agg(F.count("*").alias("n")).where("n > 1").select("window")
-    spans = judged.where("window is null").drop("window").unionByName(unsettled.join(twice, "window").drop("window"))
+    twice = unsettled.groupBy("window").agg(F.sum("n").alias("n")).where("n > 1").select("window")
+    settled = judged.where("end is not null and window is null").select(*span)
+    repeated = joined_spans(settled.unionByName(unsettled.join(twice, "window").select(*span)).distinct(), "around")
 
-    # spans that touch or overlap become one
-    along = Window.partitionBy("row_key").orderBy("start", "end")
-    reached = F.max("end").over(along.rowsBetween(Window.unboundedPreceding, -1))
-    islands = spans.withColumn("opens", F.when(F.col("start") <= reached, 0).otherwise(1)).withColumn(
-        "island", F.sum("opens").over(along.rowsBetween(Window.unboundedPreceding, 0))
+    places = judged.where("row_key is not null").select("around", "row_key", F.col("start").alias("origin"))
+    spans = places.join(repeated, "around").select(
+        "row_key", (F.col("origin") + F.col("start")).alias("start"), (F.col("origin") + F.col("end")).alias("end")
     )
-    return (
-        islands.groupBy("row_key", "island").agg(F.min("start").alias("start"), F.max("end").alias("end"))
-        .groupBy("row_key").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed"))
+    return joined_spans(spans, "row_key").groupBy("row_key").agg(
+        F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed")
     )
 
 

@@ -6,7 +6,9 @@ import re
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -98,6 +100,22 @@ def test_repeats_match_every_window(docs, no_docs, monkeypatch, limit):
     assert repeat_removal.find_repeats(no_docs).count() == 0
 
 
+@pytest.mark.parametrize("limit", [2_000_000, 400])
+def test_spans_do_not_multiply_with_their_places(monkeypatch, limit):
+    monkeypatch.setattr(repeat_removal, "WINDOWS_AT_ONCE", limit)
+    passage = sentence(random.Random(9), 150).encode()
+    _, start, windows, behind, _ = repeat_removal.anchors([passage], 200)
+
+    def spans(n):
+        frame = pd.DataFrame({
+            "row_key": range(n), "text": [zstandard.compress(passage)] * n, "spans": [(start << 24) | (windows << 12) | behind] * n,
+        })
+        judged = repeat_removal.merge_and_compare(200)(repeat_removal.sorted_runs(200, 1)(iter([frame])))
+        return sum(int(part["end"].notna().sum()) for part in judged)
+
+    assert spans(300) == spans(3) > 0
+
+
 def test_merge_runs_is_a_sort():
     rng = random.Random(1)
     words = [bytes(rng.choice(b"ab") for _ in range(rng.randint(1, 12))) for _ in range(300)]
