@@ -42,9 +42,10 @@ def letters_only(text: str) -> str:
 
 
 def learn_dictionaries(examples: DataFrame, texts_per_language: int = 80, chars_per_text: int = 2_500) -> dict[str, bytes]:
-    """One dictionary per ``lang`` from about ``texts_per_language`` texts of ``examples`` (lang, text)."""
+    """One dictionary per ``lang`` from about ``texts_per_language`` different texts of ``examples`` (lang, text)."""
     known = examples.where("lang is not null and text is not null").select("lang", "text")
-    counts = known.groupBy("lang").agg(F.count("*").alias("n"))
+    # copies of a text count once, as they teach once
+    counts = known.select("lang", F.xxhash64("text").alias("copy")).distinct().groupBy("lang").agg(F.count("*").alias("n"))
     place = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
     sample = (
         # one short row per language, fewer bytes than the dictionaries that every task gets

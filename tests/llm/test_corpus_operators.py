@@ -267,6 +267,13 @@ def test_languages(spark, no_docs):
     assert language_id.learn_dictionaries(no_docs) == {}
 
 
+def test_copies_leave_a_language_its_sample(spark):
+    one = spark.range(200_000).select(F.lit("xa").alias("lang"), F.lit("the same text").alias("text"))
+    many = spark.range(400).select(F.lit("xa").alias("lang"), F.concat(F.lit("text "), F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij")).alias("text"))
+    learned = language_id.learn_dictionaries(one.unionByName(many))
+    assert 40 < len(learned["xa"].splitlines()) < 120
+
+
 def test_tool_calls(spark):
     # invented chat turns
     schema = "conv_id long, turn int, role string, content string, calls array<struct<id:string,name:string,arguments:string>>, call_id string"
