@@ -42,15 +42,20 @@ def letters_only(text: str) -> str:
 
 
 def learn_dictionaries(examples: DataFrame, texts_per_language: int = 80, chars_per_text: int = 2_500) -> dict[str, bytes]:
-    """One dictionary per ``lang`` from about ``texts_per_language`` different texts of ``examples`` (lang, text)."""
+    """One dictionary per ``lang`` from about ``texts_per_language`` different texts of ``examples`` (lang, text).
+
+    Of a longer text, ``chars_per_text`` characters in a row are read, from a
+    place that its hash chooses, so that no common opening prevails.
+    """
     known = examples.where("lang is not null and text is not null").select("lang", "text")
     # copies of a text count once, as they teach once
     counts = known.select("lang", F.xxhash64("text").alias("copy")).distinct().groupBy("lang").agg(F.count("*").alias("n"))
     place = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
+    start = F.pmod(F.hash("text"), F.greatest(F.length("text") - chars_per_text, F.lit(0)) + 1) + 1
     sample = (
         # one short row per language, fewer bytes than the dictionaries that every task gets
         known.join(F.broadcast(counts), "lang").where(place <= texts_per_language / F.col("n"))
-        .select("lang", F.substring("text", 1, chars_per_text).alias("text")).distinct()
+        .select("lang", F.substring("text", start, F.lit(chars_per_text)).alias("text")).distinct()
         .collect()
     )
     found: dict[str, list[str]] = {}

@@ -287,6 +287,13 @@ def test_tool_calls(spark):
     found = {r.call_id: r for r in tool_calls.link_tool_calls(spark.createDataFrame(rows, schema), tools).collect()}
     assert {k: r.status for k, r in found.items()} == {
         "a": "ok", "b": "ok", "c": "bad_arguments", "d": "bad_json", "e": "unknown_tool", "f": "unresolved", "g": "no_result", None: "bad_json",
+def test_languages_learn_from_all_parts_of_texts(spark):
+    # invented texts that all open with the same notice
+    rows = [("xa", "notice " * 500 + f"word{chr(97 + i)} " * 5000) for i in range(20)]
+    learned = language_id.learn_dictionaries(spark.createDataFrame(rows, "lang string, text string"))
+    assert learned["xa"].count(b"word") > learned["xa"].count(b"notice")
+
+
     }
     assert (found["a"].level, found["b"].level) == (0, 1)
     assert found["a"].record == r'{"arguments":"{\"n\":2,\"text\":\"x\"}","id":"a","name":"find","result":"r-a"}'
