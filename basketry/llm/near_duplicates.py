@@ -40,7 +40,8 @@ SAMPLES = 512
 BANDS, BAND_SAMPLES = 20, 3
 SKETCH_BITS = 1024
 # Pairs whose estimated similarity is this far below the wanted one are not compared exactly.
-MARGIN = 0.09
+# At similarity 0.75 that loses 1.5 pairs in 100,000, fewer than the bands do.
+MARGIN = 0.11
 
 _random = np.random.default_rng(7)
 _FACTORS = _random.integers(1, 1 << 32, SAMPLES, dtype=np.uint32) | np.uint32(1)

@@ -1,6 +1,7 @@
 """Corpus operators against plain-Python versions, on small rows made up here."""
 
 import collections
+import math
 import random
 import re
 import zlib
@@ -73,6 +74,18 @@ def test_near_duplicates_match_all_pairs(docs, no_docs):
     assert near_duplicates.near_duplicate_groups(no_docs).count() == 0
 
 
+def test_sketches_lose_fewer_pairs_than_bands():
+    bits, samples, alike = near_duplicates.SKETCH_BITS, near_duplicates.SAMPLES, 0.75
+    # odd[k]: probability that k bits differ after each differing value has flipped one bit in both sketches
+    odd, k, differing = np.eye(1, bits + 1)[0], np.arange(bits + 1), np.zeros(bits + 1)
+    for d in range(samples + 1):
+        differing += math.comb(samples, d) * (1 - alike) ** d * alike ** (samples - d) * odd
+        for _ in range(2):
+            odd = np.append(0, (odd * (bits - k) / bits)[:-1]) + np.append((odd * k / bits)[1:], 0)
+    lost = differing[near_duplicates.largest_difference(alike - near_duplicates.MARGIN) + 1 :].sum()
+    assert lost < (1 - alike**near_duplicates.BAND_SAMPLES) ** near_duplicates.BANDS
+
+
 def cut_by_hand(texts, length):
     starts = collections.Counter(t[i : i + length] for t in texts for i in range(len(t) - length + 1))
     for t in texts:
@@ -274,6 +287,13 @@ def test_copies_leave_a_language_its_sample(spark):
     assert 40 < len(learned["xa"].splitlines()) < 120
 
 
+def test_languages_learn_from_all_parts_of_texts(spark):
+    # invented texts that all open with the same notice
+    rows = [("xa", "notice " * 500 + f"word{chr(97 + i)} " * 5000) for i in range(20)]
+    learned = language_id.learn_dictionaries(spark.createDataFrame(rows, "lang string, text string"))
+    assert learned["xa"].count(b"word") > learned["xa"].count(b"notice")
+
+
 def test_tool_calls(spark):
     # invented chat turns
     schema = "conv_id long, turn int, role string, content string, calls array<struct<id:string,name:string,arguments:string>>, call_id string"
@@ -287,13 +307,6 @@ def test_tool_calls(spark):
     found = {r.call_id: r for r in tool_calls.link_tool_calls(spark.createDataFrame(rows, schema), tools).collect()}
     assert {k: r.status for k, r in found.items()} == {
         "a": "ok", "b": "ok", "c": "bad_arguments", "d": "bad_json", "e": "unknown_tool", "f": "unresolved", "g": "no_result", None: "bad_json",
-def test_languages_learn_from_all_parts_of_texts(spark):
-    # invented texts that all open with the same notice
-    rows = [("xa", "notice " * 500 + f"word{chr(97 + i)} " * 5000) for i in range(20)]
-    learned = language_id.learn_dictionaries(spark.createDataFrame(rows, "lang string, text string"))
-    assert learned["xa"].count(b"word") > learned["xa"].count(b"notice")
-
-
     }
     assert (found["a"].level, found["b"].level) == (0, 1)
     assert found["a"].record == r'{"arguments":"{\"n\":2,\"text\":\"x\"}","id":"a","name":"find","result":"r-a"}'
