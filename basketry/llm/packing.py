@@ -189,6 +189,7 @@ def pack_in_order(width: int, length: int, most_bytes: int):
     """Cut a partition's documents into shards as they come and pack each."""
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        word_ids.cache_clear()  # the texts are encoded by now, and packing needs the memory
         sequence = TaskContext.get().partitionId() << 32
         waiting, size = [], 0
         for frame in frames:
