@@ -56,7 +56,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     exclamation and question marks.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    has_word = lambda line: F.length(F.trim(F.lit(" \t\n\x0b\x0c\r"), line)) > 0
+    has_word = lambda line: line.rlike(WORD_PATTERN)
     parts = docs.select(
         "doc_id",
         F.regexp_extract_all(text, F.lit(WORD_PATTERN), F.lit(0)).alias("words"),

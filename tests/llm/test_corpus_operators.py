@@ -35,7 +35,8 @@ def texts():
     shared = sentence(rng, 60)
     return [
         *base, base[0], base[0], " ".join(near), "one " + shared + " two", "three " + shared, base[1].upper(),
-        "a" * 450, "ab " * 200, "", None, "  \n\t ", "é" * 150, "x\n\nx\nx  y\x0bz", "İx ß 12,5 <|endoftext|> 日本",
+        "a" * 450, "ab " * 200, "", None, "  \n\t ", "é" * 150, "x\n\nx\nx  y\x0bz",
+        "a\n\nb\n\nc", "a b\n \n\t\n \na b\n\x0b\n\x0b\na b\r\na b", "İx ß 12,5 <|endoftext|> 日本",
     ]
 
 
@@ -268,6 +269,18 @@ def test_quality_network_on_unseen_texts(spark, docs):
     assert net.scores([made[1] * 20 + made[0] * 60])[0] < net.scores([made[1] * 80])[0]
 
 
+def test_quality_scores_ignore_neighbours(monkeypatch):
+    rng = random.Random(8)
+    made = ["a", "", sentence(rng, 40) + "%", None, "é" * 300, "%% " * 90, sentence(rng, 900), "x" * 512, "y" * 513]
+    net = quality_network.train([t or "" for t in made] * 4, [i % 2 for i in range(36)])
+    alone = [net.scores([t])[0] for t in made]
+    assert list(net.scores(made)) == alone
+    assert list(net.scores(made[::-1])) == alone[::-1]
+    # texts scored in several spans count every chunk once
+    monkeypatch.setattr(quality_network, "SPAN", 3)
+    assert net.scores(made) == pytest.approx(alone, abs=1e-6)
+
+
 def test_languages(spark, no_docs):
     rng = random.Random(6)
     word = {"xa": "abcde", "yo": "mnopq"}
