@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.functions.text import distinct_tokens, line_tokens
-from basketry.operators.baskets import feed_day, first_loads, line_baskets
+from basketry.operators.baskets import feed_day, first_loads
 from basketry.operators.items import item_counts, min_count_for, rank_items
 from basketry.operators.mining import frequent_itemsets
 from basketry.plans.common import feed, orders, resolved_feed
@@ -53,7 +53,7 @@ def item_occurrence_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def _occurrence_list(spark: SparkSession, data_dir: str, min_support: float):
     """Token occurrences over first-load baskets, thresholded and ranked."""
     lines = first_loads(read_table(spark, data_dir, "basket_lines"))
-    return ranked_occurrences(lines.select(line_tokens("line").alias("tokens")), min_support)
+    return ranked_occurrences(materialize(lines.select(line_tokens("line").alias("tokens"))), min_support)
 
 
 def frequent_item_list(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -142,11 +142,15 @@ def mine_basket_files(
     all baskets before pruning, mine itemsets up to ``max_len``, and write
     the ranked item list and the itemsets as text."""
     out = output_dir or scratch_path(spark, "mined")
-    baskets = line_baskets(read_table(spark, data_dir, "basket_lines"))
+    lines = materialize(
+        first_loads(read_table(spark, data_dir, "basket_lines")).select(
+            F.col("line_id").alias("basket_id"), line_tokens("line").alias("tokens")
+        )
+    )
     # the list counts a token as often as it occurs, the itemsets once per basket
-    ranked = materialize(_occurrence_list(spark, data_dir, min_support))
+    ranked = materialize(ranked_occurrences(lines, min_support, num_baskets))
     return mine_to_files(
-        baskets, out, min_support, max_len, num_baskets, id_col="basket_id", mode=mode, ranked=ranked
+        lines.select("basket_id", F.array_distinct("tokens").alias("items")), out, min_support, max_len, num_baskets, id_col="basket_id", mode=mode, ranked=ranked
     )
 
 

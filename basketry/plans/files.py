@@ -35,12 +35,13 @@ def _refuse_existing(spark: SparkSession, path: str, mode: str) -> None:
         raise FileExistsError(f"output folder exists: {path}; pass mode='overwrite' to replace it")
 
 
-def ranked_occurrences(lines: DataFrame, min_support: float) -> DataFrame:
+def ranked_occurrences(lines: DataFrame, min_support: float, num_baskets: int | None = None) -> DataFrame:
     """Items of ``lines`` (tokens) that occur at least ``ceil(s * N)`` times,
-    every repeat counted, with their rank: ``item, occurrences, rank``."""
-    stored = materialize(lines.select("tokens"))
-    least = max(min_count_for(min_support, stored.count()), 1)
-    counts = item_counts(stored, "tokens", occurrences=True).withColumnRenamed("support", "occurrences")
+    every repeat counted, with their rank: ``item, occurrences, rank``.  ``N``
+    is the number of lines unless ``num_baskets`` declares another."""
+    n = lines.count() if num_baskets is None else int(num_baskets)
+    least = max(min_count_for(min_support, n), 1)
+    counts = item_counts(lines, "tokens", occurrences=True).withColumnRenamed("support", "occurrences")
     return rank_items(counts.where(F.col("occurrences") >= least), "occurrences").select("item", "occurrences", "rank")
 
 
@@ -101,7 +102,7 @@ def mine_files(
             distinct_tokens("line").alias("items"),
         )
     )
-    ranked = materialize(ranked_occurrences(lines, min_support))
+    ranked = materialize(ranked_occurrences(lines, min_support, num_baskets))
     return mine_to_files(
         lines.select("bid", "items"), output_path, min_support, max_len, num_baskets, "bid", index, mode, ranked
     )

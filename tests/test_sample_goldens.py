@@ -117,3 +117,12 @@ def test_item_list_of_text_files_counts_repeats(spark, scratch):
     mine_files(spark, f"{scratch}/baskets.txt", f"{scratch}/out", 0.5)
     lines = [r.line for r in read_lines_in_order(spark, f"{scratch}/out/items").orderBy("line_no").collect()]
     assert lines == ["a 4", "b 2", "c\x0bd 2"]
+
+
+def test_declared_basket_count_sets_both_thresholds(spark, scratch):
+    with open(f"{scratch}/baskets.txt", "w") as f:
+        f.write("a b c\na b c\na b\na b d d\n")
+    found = as_set(mine_files(spark, f"{scratch}/baskets.txt", f"{scratch}/out", 0.5, num_baskets=8))
+    assert found == {(("a",), 4), (("b",), 4), (("a", "b"), 4)}
+    lines = [r.line for r in read_lines_in_order(spark, f"{scratch}/out/items").orderBy("line_no").collect()]
+    assert lines == ["a 4", "b 4"]
