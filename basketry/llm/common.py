@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketry.runtime import scratch_path
+
 # A word is a run of anything but space, tab, line feed, vertical tab, form
 # feed and carriage return.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
@@ -38,3 +40,14 @@ def hashed_sample(df: DataFrame, key: Column, rows: int, total: int) -> DataFram
         return df
     share = min(1.0, rows / total)
     return df.where(F.pmod(F.xxhash64(key), F.lit(1_000_000)) < int(share * 1_000_000))
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as Parquet to the session's shared folder and read from there.
+
+    This cuts the plan short, survives lost executors and tells Spark the
+    table's size, so that it broadcasts only small ones.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

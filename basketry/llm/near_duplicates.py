@@ -6,12 +6,9 @@ which each sampled value flips one bit.  The bits in which two sketches differ
 estimate how much two samples differ, most precisely when they are much alike.
 
 Equal sets are merged first, so exact copies never meet each other.  Documents
-that share a band are then linked in two steps that never list all pairs of a
-band.  First everyone is compared with the band's best-connected member, which
-joins most of a group of near copies.  Then only documents still outside the
-band's largest component are compared with the rest of the band.  Sketches
-decide which pairs are worth a look; a link needs the exact similarity of the
-full shingle sets.
+that share a band are candidates, which ``set_links`` turns into groups without
+listing all pairs of a band.  Sketches decide which pairs are worth a look; a
+link needs the exact similarity of the full shingle sets.
 
 Defined cases: a text without words, or null, is linked with nothing and kept;
 a text of fewer than five words is one shingle; repeated rows are copies of
@@ -21,19 +18,17 @@ other columns are ignored or, in ``drop_near_duplicates``, carried along.
 
 from __future__ import annotations
 
-import hashlib
 import math
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.llm.common import read_table
+from basketry.llm.common import read_table, stored
+from basketry.llm.set_links import full_sets, linked_groups, set_key, with_components
 from basketry.llm.text_hashing import mix, shingle_sets
-from basketry.operators.graph import connected_components
 
 SAMPLES = 512
 # 20 bands of 3 samples: two texts of similarity 0.75 miss each other twice in 100,000 times
@@ -80,10 +75,6 @@ def largest_difference(similarity: float) -> int:
     return math.ceil(SKETCH_BITS / 2 * (1 - (1 - 2 / SKETCH_BITS) ** changed))
 
 
-def set_key(shingles: np.ndarray) -> bytes:
-    return hashlib.blake2b(shingles.tobytes(), digest_size=16).digest()
-
-
 def sign(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in frames:
         rows = []
@@ -98,25 +89,8 @@ def sign(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield out
 
 
-def full_sets(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for frame in frames:
-        sets = [s for s in shingle_sets(frame["text"]) if len(s)]
-        yield pd.DataFrame({"node": [set_key(s) for s in sets], "shingles": [s.view(np.int64) for s in sets]})
-
-
 def differing_bits(a: str, b: str) -> Column:
-    return sum(
-        F.bit_count(F.col(a)[k].bitwiseXOR(F.col(b)[k])) for k in range(SKETCH_BITS // 64)
-    )
-
-
-def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (src, dst) whose full sets are at least ``percent`` percent alike."""
-    side = lambda name: sets.select(F.col("node").alias(name), F.col("shingles").alias(f"{name}_set"))
-    both = pairs.join(side("src"), "src").join(side("dst"), "dst")
-    common = F.size(F.array_intersect("src_set", "dst_set"))
-    union = F.size("src_set") + F.size("dst_set") - common
-    return both.where(100 * common >= percent * union).select("src", "dst").distinct()
+    return sum(F.bit_count(F.col(a)[k].bitwiseXOR(F.col(b)[k])) for k in range(SKETCH_BITS // 64))
 
 
 def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
@@ -125,102 +99,27 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     Documents are linked when their shingle sets are at least ``percent``
     percent alike; ``component_id`` is the smallest id that links reach.
     """
-    keep = StorageLevel.MEMORY_AND_DISK
     id_type = docs.schema["doc_id"].dataType.simpleString()
     texts = docs.select("doc_id", "text")
-    signed = texts.mapInPandas(
-        sign, f"doc_id {id_type}, n_shingles long, node binary, bands array<long>, sketch array<long>"
-    ).persist(keep)
-    nodes = (
+    signed = stored(
+        texts.mapInPandas(sign, f"doc_id {id_type}, n_shingles long, node binary, bands array<long>, sketch array<long>"),
+        "signed-texts",
+    )
+    nodes = stored(
         signed.where("n_shingles > 0 and doc_id is not null")
         .groupBy("node")
-        .agg(F.min("doc_id").alias("first_id"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch"))
-        .persist(keep)
+        .agg(F.min("doc_id").alias("first_id"), *[F.first(c).alias(c) for c in ("n_shingles", "bands", "sketch")]),
+        "distinct-sets",
     )
+    entries = nodes.select("node", F.explode("bands").alias("bucket"))
+    crowded = entries.groupBy("bucket").count().where("count > 1").select("bucket")
+    members = entries.join(crowded, "bucket", "left_semi")
+    about = nodes.select("node", "first_id", F.col("n_shingles").alias("n"), F.col("sketch").alias("hint"))
+    buckets = stored(members.join(about, "node"), "bands")
+    sets = stored(full_sets(texts, buckets.select(F.col("first_id").alias("doc_id")), 5), "full-sets")
     limit = largest_difference(percent / 100 - MARGIN)
-
-    entries = nodes.select("node", "first_id", F.explode("bands").alias("band"))
-    shared = entries.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
-    members = entries.join(shared, "band").persist(keep)
-    sketches = nodes.select("node", "sketch")
-    banded = nodes.select("node", "sketch", "bands")
-    sets = (
-        texts.join(members.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
-        .select("text")
-        .mapInPandas(full_sets, "node binary, shingles array<long>")
-        # dealt by node once, so that no comparison moves the sets again
-        .repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "node")
-        .persist(keep)
-    )
-
-    # everyone against the best-connected member of each band, nearest one first
-    degrees = members.groupBy("node").agg(F.sum("n").alias("degree"))
-    centres = members.join(degrees, "node").groupBy("band").agg(F.max(F.struct("degree", "node"))["node"].alias("centre"))
-    to_centre = (
-        members.join(centres, "band").where("node != centre").select("node", "centre").distinct()
-        .join(sketches, "node")
-        .join(sketches.select(F.col("node").alias("centre"), F.col("sketch").alias("centre_sketch")), "centre")
-        .withColumn("bits", differing_bits("sketch", "centre_sketch"))
-        .where(F.col("bits") <= limit)
-        .groupBy("node")
-        .agg(F.min(F.struct("bits", "centre"))["centre"].alias("centre"))
-        .select(F.col("node").alias("src"), F.col("centre").alias("dst"))
-    )
-    first_links = confirmed(to_centre, sets, percent).persist(keep)
-
-    # whoever is still outside a band's largest component against the rest of the band
-    components = connected_components(first_links).select("node", "component")
-    placed = (
-        members.select("band", "node").join(components, "node", "left")
-        .withColumn("component", F.coalesce("component", "node"))
-    )
-    largest = (
-        placed.groupBy("band", "component").agg(F.count("*").alias("n"))
-        .groupBy("band").agg(F.max(F.struct("n", "component"))["component"].alias("largest"), F.count("*").alias("parts"))
-        .where("parts > 1")
-    )
-    open_bands = placed.join(largest, "band").join(banded, "node").persist(keep)
-    outside = open_bands.where("component != largest").select(
-        "band", F.col("node").alias("src"), F.col("component").alias("src_component"), F.col("sketch").alias("src_sketch"),
-        F.col("bands").alias("src_bands"),
-    )
-    # a pair that shares several bands is looked at in the first of them
-    first_shared = F.array_compact(F.zip_with("src_bands", "bands", lambda a, b: F.when(a == b, a)))[0]
-    others = (
-        outside.join(open_bands, "band")
-        .where(
-            (F.col("src_component") != F.col("component"))
-            & (differing_bits("src_sketch", "sketch") <= limit)
-            & (first_shared == F.col("band"))
-        )
-        .select(F.least("src", "node").alias("src"), F.greatest("src", "node").alias("dst"))
-        .distinct()
-    )
-    # links between components join whole components
-    of = lambda side: components.select(F.col("node").alias(side), F.col("component").alias(f"{side}_component"))
-    between = (
-        confirmed(others, sets, percent).join(of("src"), "src", "left").join(of("dst"), "dst", "left")
-        .select(F.coalesce("src_component", "src").alias("src"), F.coalesce("dst_component", "dst").alias("dst"))
-        .persist(keep)
-    )
-    joined = connected_components(between).select(F.col("node").alias("part"), F.col("component").alias("whole"))
-    roots = (
-        nodes.select("node", "first_id").join(components, "node", "left")
-        .withColumn("part", F.coalesce("component", "node")).join(joined, "part", "left")
-        .select("node", "first_id", F.coalesce("whole", "part").alias("component"))
-        .persist(keep)
-    )
-    smallest = roots.groupBy("component").agg(F.min("first_id").alias("linked_id"))
-    groups = roots.join(smallest, "component").select("node", F.col("linked_id").alias("component_id"))
-    component = F.coalesce("component_id", "doc_id")
-    return (
-        signed.select("doc_id", "n_shingles", "node").join(groups, "node", "left")
-        .select(
-            "doc_id", "n_shingles",
-            F.when(F.col("doc_id").isNotNull(), component).alias("component_id"),
-            F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"),
-        )
-    )
+    groups = linked_groups(buckets.drop("first_id"), sets, percent, lambda a, b: differing_bits(a, b) <= limit)
+    return with_components(signed, nodes, groups)
 
 
 def drop_near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
