@@ -7,6 +7,11 @@ subtrees leave it as sorted runs.  Spark deals the runs by their first two
 words and adds them up there, so that even the most common first word spreads
 over many tasks.
 
+A first pass marks the pairs of words that may be frequent in a bitmap of fixed
+size; longer phrases enter the tries only if all their pairs are marked.  Pairs
+that share a bit are marked together, so the bitmap saves work but decides
+nothing.
+
 A phrase of two or three words scores by its weakest cut: how often it occurs
 compared with the two parts on either side of the cut.
 
@@ -16,6 +21,7 @@ count as ``und``; repeated rows count each time; other columns are ignored.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,11 +30,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketry.llm.common import read_table, stored
-from basketry.llm.text_hashing import slices
+from basketry.llm.text_hashing import Substrings, mix, slices
 
 BITS = 21  # of a word's number; three words make one key
 LONGEST = 3
 BURST = 50_000  # phrases in a table before it bursts
+PAIR_BITS = 27  # the bitmap of pairs has two to this power bits, 16 MB
+BLOCK = 32_768  # bits in a block that Spark's bitmap functions build
 HELD = 1_500_000  # phrases in a task's tries before subtrees leave
 # a million times a * a / (l * r), rounded down; products of counts may need more than 64 bits
 SCORE = "cast(1000000 * cast(a as decimal(13)) * cast(a as decimal(13)) div (cast(l as decimal(13)) * cast(r as decimal(13))) as long)"
@@ -38,6 +46,43 @@ _FOLD = bytes(
 )
 
 
+def word_hashes(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every word in folded text, and the number of piece ends before it."""
+    codes = np.frombuffer(b" " + data + b" ", dtype=np.uint8)
+    cut = codes == CUT[0]
+    inside = ~(cut | (codes == 32) | (codes == 9))
+    starts = np.flatnonzero(inside[1:] & ~inside[:-1]) + 1
+    ends = np.flatnonzero(inside[:-1] & ~inside[1:]) + 1
+    return Substrings(codes).hashes(starts, ends), np.cumsum(cut)[starts]
+
+
+def pair_bits(first: np.ndarray, second: np.ndarray, lang: str) -> np.ndarray:
+    """The bit of each pair of hashed words."""
+    salt = np.uint64(zlib.crc32(lang.encode("utf-8")))
+    return (mix(first * np.uint64(3) + second + salt) >> np.uint64(64 - PAIR_BITS)).astype(np.int64)
+
+
+def frequent_pairs(texts: DataFrame, least: int) -> np.ndarray:
+    """A bitmap of all pairs of neighbouring words found ``least`` times or more in ``texts`` (text, lang)."""
+
+    def pairs(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for lang, own in frame.groupby("lang"):
+                for part in slices(t.encode("utf-8") for t in own["text"]):
+                    words, piece = word_hashes(CUT.join(part).translate(_FOLD))
+                    bits = pair_bits(words[:-1], words[1:], lang)[piece[1:] == piece[:-1]]
+                    found, counts = np.unique(bits, return_counts=True)
+                    yield pd.DataFrame({"bit": found.astype(np.int32), "count": counts.astype(np.int32)})
+
+    counted = texts.mapInPandas(pairs, "bit int, count int").groupBy("bit").agg(F.sum("count").alias("count"))
+    marked = counted.where(F.col("count") >= least)
+    blocks = marked.groupBy(F.expr(f"bit div {BLOCK}").alias("block")).agg(F.bitmap_construct_agg(F.col("bit") % BLOCK).alias("bits"))
+    bitmap = np.zeros((1 << PAIR_BITS) // 8, dtype=np.uint8)
+    for row in blocks.collect():  # no more than the bitmap
+        bitmap[row["block"] * BLOCK // 8 :][: BLOCK // 8] = np.frombuffer(row["bits"], dtype=np.uint8)
+    return bitmap
+
+
 class PhraseTrie:
     """Counts of phrases, each a key of ``LONGEST`` word numbers; 0 stands for no word."""
 
@@ -96,9 +141,13 @@ class PhraseTrie:
 
 
 class PhraseCounter:
-    """The tries of one task, one for each language, over one numbering of words."""
+    """The tries of one task, one for each language, over one numbering of words.
 
-    def __init__(self) -> None:
+    ``marked`` is the bitmap of pairs that phrases may hold.
+    """
+
+    def __init__(self, marked: np.ndarray) -> None:
+        self.marked = marked
         self.numbers: dict[bytes, int] = {}
         self.tries: dict[str, PhraseTrie] = {}
 
@@ -108,6 +157,9 @@ class PhraseCounter:
         numbers = self.numbers
         known = np.array([0, *(numbers.setdefault(w, len(numbers) + 1) for w in words[1:].tolist())], dtype=np.int64)
         ids = known[tokens]
+        hashes = np.concatenate([np.zeros(1, dtype=np.uint64), word_hashes(b" ".join(words[1:]))[0]])[tokens]
+        bits = pair_bits(hashes[:-1], hashes[1:], lang)
+        may = (self.marked[bits >> 3] >> (bits & 7).astype(np.uint8) & 1).astype(bool)
         keys = []
         for length in range(1, LONGEST + 1):
             n = len(ids) - length + 1
@@ -115,6 +167,8 @@ class PhraseCounter:
             for k in range(length):
                 key |= ids[k : k + n] << (BITS * (LONGEST - 1 - k))
                 whole &= ids[k : k + n] > 0
+            for k in range(length - 1):
+                whole &= may[k : k + n]
             keys.append(key[whole])
         self.tries.setdefault(lang, PhraseTrie()).add(*np.unique(np.concatenate(keys), return_counts=True))
 
@@ -143,14 +197,17 @@ class PhraseCounter:
             self.numbers, self.tries = {}, {}
 
 
-def phrase_counts(docs: DataFrame) -> DataFrame:
-    """``lang, phrase, count`` for all phrases of one to three words in ``docs`` (text, lang).
+def phrase_counts(docs: DataFrame, least: int) -> DataFrame:
+    """``lang, phrase, count`` for all words, and all phrases of two or three words found ``least`` times, in ``docs`` (text, lang).
 
-    Phrases never cross punctuation or line ends; their words are joined by spaces.
+    Some rarer phrases may be among them.  Phrases never cross punctuation or
+    line ends; their words are joined by spaces.
     """
+    texts = docs.where("text is not null").select("text", F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"))
+    marked = frequent_pairs(texts, least)
 
     def work(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counter = PhraseCounter()
+        counter = PhraseCounter(marked)
         for frame in frames:
             for lang, own in frame.groupby("lang"):
                 for part in slices(t.encode("utf-8") for t in own["text"]):
@@ -159,7 +216,6 @@ def phrase_counts(docs: DataFrame) -> DataFrame:
         for lang in list(counter.tries):
             yield from counter.run(lang, 1.0)
 
-    texts = docs.where("text is not null").select("text", F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"))
     runs = texts.mapInPandas(work, "lang string, phrase binary, count long").withColumn("phrase", F.col("phrase").cast("string"))
     prefix = F.substring_index("phrase", " ", 2).alias("prefix")
     dealt = runs.select("lang", prefix, "phrase", "count").repartition(
@@ -177,7 +233,7 @@ def collocations(docs: DataFrame, least: int = 10, most: int = 2_000) -> DataFra
     Phrases need ``least`` occurrences.  One that mostly occurs inside a longer
     phrase is left out.
     """
-    counts = phrase_counts(docs).withColumn("size", F.size(F.split("phrase", " ")))
+    counts = phrase_counts(docs, least).withColumn("size", F.size(F.split("phrase", " ")))
     # rare words only matter for the number of words
     words = F.when((F.col("size") == 1) & (F.col("count") < least), F.lit(None)).otherwise(F.col("phrase"))
     kept = stored(

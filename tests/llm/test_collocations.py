@@ -4,6 +4,8 @@ import collections
 import random
 import re
 
+import numpy as np
+
 from basketry.llm import collocations
 
 SCHEMA = "doc_id long, text string, lang string, phrase int, score string"
@@ -61,7 +63,7 @@ def test_collocations_match_plain_version(spark, monkeypatch):
 def test_counts_survive_bursts_and_spills(monkeypatch):
     monkeypatch.setattr(collocations, "BURST", 12)
     monkeypatch.setattr(collocations, "HELD", 200)
-    rows, counter, found, runs = made_rows(2), collocations.PhraseCounter(), collections.defaultdict(collections.Counter), 0
+    rows, counter, found, runs = made_rows(2), collocations.PhraseCounter(np.full(1 << 24, 255, dtype=np.uint8)), collections.defaultdict(collections.Counter), 0
     frames = []
     for _, text, lang, *_ in rows:
         counter.read(lang or "und", [(text or "").encode()])
