@@ -23,17 +23,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.llm.common import read_table, stored
-from basketry.llm.set_links import full_sets, linked_groups, set_key, with_components
+from basketry.llm.set_links import SKETCH_BITS, differing_bits, full_sets, linked_groups, parity_bitmap, set_key, with_components
 from basketry.llm.text_hashing import mix, shingle_sets
 
 SAMPLES = 512
 # 20 bands of 3 samples: two texts of similarity 0.75 miss each other twice in 100,000 times
 BANDS, BAND_SAMPLES = 20, 3
-SKETCH_BITS = 1024
 # Pairs whose estimated similarity is this far below the wanted one are not compared exactly.
 # At similarity 0.75 that loses 1.5 pairs in 100,000, fewer than the bands do.
 MARGIN = 0.11
@@ -56,9 +55,7 @@ def min_hashes(shingles: np.ndarray) -> np.ndarray:
 
 def odd_sketch(sample: np.ndarray) -> np.ndarray:
     """Fold a sample into a bitmap by flipping one bit for each value."""
-    places = mix(sample.astype(np.uint64) + _SALTS) % np.uint64(SKETCH_BITS)
-    odd = np.bincount(places.astype(np.int64), minlength=SKETCH_BITS) & 1
-    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+    return parity_bitmap(mix(sample.astype(np.uint64) + _SALTS))
 
 
 def band_hashes(sample: np.ndarray) -> np.ndarray:
@@ -89,10 +86,6 @@ def sign(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield out
 
 
-def differing_bits(a: str, b: str) -> Column:
-    return sum(F.bit_count(F.col(a)[k].bitwiseXOR(F.col(b)[k])) for k in range(SKETCH_BITS // 64))
-
-
 def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     """doc_id, n_shingles, component_id and kept for every row of ``docs`` (doc_id, text).
 
@@ -117,8 +110,10 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     about = nodes.select("node", "first_id", F.col("n_shingles").alias("n"), F.col("sketch").alias("hint"))
     buckets = stored(members.join(about, "node"), "bands")
     sets = stored(full_sets(texts, buckets.select(F.col("first_id").alias("doc_id")), 5), "full-sets")
-    limit = largest_difference(percent / 100 - MARGIN)
-    groups = linked_groups(buckets.drop("first_id"), sets, percent, lambda a, b: differing_bits(a, b) <= limit)
+    groups = linked_groups(
+        buckets.drop("first_id"), sets, percent,
+        lambda a, b, n, m, least: differing_bits(a, b) <= largest_difference(least / 100 - MARGIN),
+    )
     return with_components(signed, nodes, groups)
 
 

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketry.llm.common import read_table, stored
-from basketry.llm.set_links import full_sets, linked_groups, set_key, with_components
+from basketry.llm.set_links import differing_bits, full_sets, linked_groups, parity_bitmap, set_key, with_components
 from basketry.llm.text_hashing import mix, shingle_sets
 
 SLOTS = 1 << 32  # a slot is band * SLOTS + segment
@@ -80,27 +80,29 @@ def similar_groups(docs: DataFrame, percent: int = 90, width: int = 3) -> DataFr
             rows = []
             for shingles in shingle_sets(frame["text"], width):
                 if not len(shingles):
-                    rows.append((0, None, None, None))
+                    rows.append((0, None, None, None, None))
                     continue
                 if edges[-3] <= len(shingles):
                     edges = band_edges(2 * len(shingles), percent)
                 slots, sums, _ = (np.concatenate(x) for x in zip(*filed(shingles, edges, percent)))
-                rows.append((len(shingles), set_key(shingles), slots, slot_keys(slots, sums)))
-            out = pd.DataFrame(rows, columns=["n_shingles", "node", "slots", "buckets"])
+                rows.append((len(shingles), set_key(shingles), slots, slot_keys(slots, sums), parity_bitmap(shingles)))
+            out = pd.DataFrame(rows, columns=["n_shingles", "node", "slots", "buckets", "hint"])
             out.insert(0, "doc_id", frame["doc_id"].to_numpy())
             yield out
 
     signed = stored(
-        texts.mapInPandas(sign, f"doc_id {id_type}, n_shingles long, node binary, slots array<long>, buckets array<long>"),
+        texts.mapInPandas(
+            sign, f"doc_id {id_type}, n_shingles long, node binary, slots array<long>, buckets array<long>, hint array<long>"
+        ),
         "filed-texts",
     )
     nodes = stored(
         signed.where("n_shingles > 0 and doc_id is not null").groupBy("node")
-        .agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n")),
+        .agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n"), F.first("hint").alias("hint")),
         "distinct-sets",
     )
     # one row of every distinct set; rows that repeat an id and its text repeat their entries, which does no harm
-    firsts = signed.join(nodes.withColumnRenamed("first_id", "doc_id"), ["node", "doc_id"], "left_semi")
+    firsts = signed.join(nodes.select("node", F.col("first_id").alias("doc_id")), ["node", "doc_id"], "left_semi")
     entries = firsts.select("node", F.explode(F.arrays_zip("slots", "buckets")).alias("e")).select("node", "e.slots", "e.buckets")
     crowded = stored(
         entries.groupBy(F.col("buckets").alias("bucket")).agg(F.first("slots").alias("slot"), F.count("*").alias("members"))
@@ -116,10 +118,11 @@ def similar_groups(docs: DataFrame, percent: int = 90, width: int = 3) -> DataFr
         near = one_apart(texts, wide.join(nodes, "node"), percent, width)
         several = near.groupBy("bucket").count().where("count > 1").select("bucket")
         members = members.unionByName(near.join(several, "bucket", "left_semi")).distinct()
-    about = nodes.withColumn("hint", F.lit(None).cast("int"))
-    buckets = stored(members.join(about, "node"), "buckets")
+    buckets = stored(members.join(nodes, "node"), "buckets")
     sets = stored(full_sets(texts, buckets.select(F.col("first_id").alias("doc_id")), width), "full-sets")
-    groups = linked_groups(buckets.drop("first_id"), sets, percent)
+    # sets differ at least as much as their bitmaps
+    possible = lambda a, b, n, m, least: (100 + least) * differing_bits(a, b) <= (100 - least) * (F.col(n) + F.col(m))
+    groups = linked_groups(buckets.drop("first_id"), sets, percent, possible)
     return with_components(signed, nodes, groups).drop("kept")
 
 

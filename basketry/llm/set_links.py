@@ -4,10 +4,14 @@ Several operators name buckets such that two documents alike enough share at
 least one.  Here those buckets become groups without listing all pairs of a
 bucket:
 
-1. Every member is compared with the bucket's best-connected member, which
-   joins most of a group of near copies.
-2. Members still in different groups are compared with each other only where
-   the shingles that they share with other groups could be enough.
+1. Every member is compared with the bucket's centre, its best-connected member.
+   That joins most of a group of near copies.
+2. What is near a centre, but not near enough to be linked, is described by how
+   it differs from the centre.  It can only be linked with another member that
+   shares enough of these differences, so members meet by their differences.
+3. What is far from the centre can't be linked with anything linked to the
+   centre, as distances obey the triangle inequality.  Only such members are
+   compared with each other directly.
 
 A link always needs the exact similarity of the full sets.
 """
@@ -15,6 +19,7 @@ A link always needs the exact similarity of the full sets.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -23,9 +28,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketry.llm.common import stored
-from basketry.llm.text_hashing import shingle_sets
+from basketry.llm.text_hashing import mix, shingle_sets
 
 LINKS_AT_ONCE = 1_000_000
+SKETCH_BITS = 1024
+
+
+def parity_bitmap(hashes: np.ndarray) -> np.ndarray:
+    """A bitmap in which each hash flips one bit.  Two sets differ at least as much as their bitmaps do."""
+    odd = np.bincount((hashes % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def differing_bits(a: str, b: str) -> Column:
+    return sum(F.bit_count(F.col(a)[k].bitwiseXOR(F.col(b)[k])) for k in range(SKETCH_BITS // 64))
 
 
 def smallest_roots(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -101,7 +117,8 @@ def full_sets(texts: DataFrame, first_ids: DataFrame, width: int) -> DataFrame:
             found = [s for s in shingle_sets(frame["text"], width) if len(s)]
             yield pd.DataFrame({"node": [set_key(s) for s in found], "shingles": [s.view(np.int64) for s in found]})
 
-    wanted = texts.join(first_ids.distinct(), "doc_id", "left_semi").select("text")
+    # stored first, so that Spark knows whether the ids are few enough to be sent to the texts
+    wanted = texts.join(stored(first_ids.distinct(), "wanted-ids"), "doc_id", "left_semi").select("text")
     return wanted.mapInPandas(sets, "node binary, shingles array<long>")
 
 
@@ -130,83 +147,122 @@ def enough(common: Column, one: Column, other: Column, percent: int) -> Column:
     return (100 + percent) * common >= percent * (one + other)
 
 
-def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full sets are at least ``percent`` percent alike."""
+def compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (a, b) with the sizes of their full sets and of what these share (``a_size, b_size, common``)."""
     side = lambda name: sets.select(F.col("node").alias(name), F.col("shingles").alias(f"{name}_set"))
     both = pairs.join(side("a"), "a").join(side("b"), "b")
-    common = F.size(F.array_intersect("a_set", "b_set"))
-    return both.where(enough(common, F.size("a_set"), F.size("b_set"), percent)).select("a", "b").distinct()
-
-
-def shared_sizes(sets: DataFrame, placed: DataFrame) -> DataFrame:
-    """``node, shared``: at most so many shingles of a node also occur in other groups.
-
-    ``placed`` gives the group (``component``) and size of every node that counts.  A
-    shingle found in one node, or in two of one group, is its owners' own.
+    return both.select(
+        *pairs.columns, F.size("a_set").alias("a_size"), F.size("b_set").alias("b_size"),
+        F.size(F.array_intersect("a_set", "b_set")).alias("common"),
+    ).distinct()
+
+
+def differences(near: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The differences from a centre by which members can find their links.
+
+    ``near`` has the members near a centre (``node, centre, component,
+    outside``), where ``outside`` marks those of other groups than the
+    centre's.  Two members a and b with ``d`` differences each share at least
+    ``(d_a + d_b - t) / 2`` of them, where ``t`` is the most in which linked
+    sets of their sizes may differ.  In one fixed order of all differences the
+    first shared one therefore comes early.  Columns: ``meet``, equal for the
+    same difference from the same centre; ``seeks``, true for rows of outside
+    members that look for others; ``d``; ``rest``, the differences from this
+    one on; and the member's ``node, component, n``.
     """
-    owner = F.struct("node", "component")
-    found = (
-        sets.join(placed.drop("n"), "node").select("node", "component", F.explode("shingles").alias("shingle"))
-        .groupBy("shingle").agg(F.count("*").alias("n"), F.min(owner).alias("one"), F.max(owner).alias("other"))
-        .where("n = 1 or (n = 2 and one.component = other.component)")
-    )
-    own = found.select(F.explode(F.array_distinct(F.array("one.node", "other.node"))).alias("node")).groupBy("node").count()
-    return placed.join(own, "node", "left").select(
-        "node", (F.col("n") - F.coalesce("count", F.lit(0))).alias("shared")
-    )
+    share = (100 - percent) / (100 + percent)
 
-
-def linked_groups(
-    buckets: DataFrame, sets: DataFrame, percent: int, maybe_alike: Callable[[str, str], Column] | None = None
-) -> DataFrame:
+    def work(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            out = []
+            for node, component, outside, name, own, centre in zip(
+                frame["node"], frame["component"], frame["outside"], frame["centre"], frame["own"], frame["of_centre"]
+            ):
+                own, centre = np.unique(own), np.unique(centre)
+                # what a member adds is rarer than what it lacks
+                all_of = np.concatenate([np.setdiff1d(own, centre, True), np.setdiff1d(centre, own, True)])
+                d, n = len(all_of), len(own)
+                salt = np.frombuffer(name[:8], dtype=np.uint64)
+                meet = mix(all_of.view(np.uint64) ^ salt).view(np.int64)
+                found = max(1, math.floor((d + share * (len(centre) - n)) / 2))
+                sought = max(1, math.floor(d - share * n * (1 + 100 / percent)))
+                for seeks, least in ((False, found), (True, sought)):
+                    if seeks and not outside:
+                        continue
+                    early = max(0, d - least + 1)
+                    out.append(pd.DataFrame({
+                        "meet": meet[:early], "seeks": seeks, "d": d, "rest": d - np.arange(early), "n": n,
+                        "node": [node] * early, "component": [component] * early,
+                    }))
+            if out:
+                yield pd.concat(out)
+
+    side = lambda name, content: sets.select(F.col("node").alias(name), F.col("shingles").alias(content))
+    rows = near.join(side("node", "own"), "node").join(side("centre", "of_centre"), "centre")
+    return rows.mapInPandas(work, "meet long, seeks boolean, d int, rest int, n int, node binary, component binary")
+
+
+def linked_groups(buckets: DataFrame, sets: DataFrame, percent: int, maybe_alike: Callable[..., Column]) -> DataFrame:
     """``node, component`` for the nodes linked with another one.
 
     ``buckets`` has one row per bucket and member (``bucket, node, n, hint``),
-    with the size ``n`` of the member's set; ``maybe_alike`` may tell from two
-    hints that a pair needs no comparison.  ``sets`` has all members' full sets
-    (``node, shingles``).
+    with the size ``n`` of the member's set.  ``maybe_alike(hint, other hint, n,
+    other n, percent)`` tells from columns whether a pair is worth an exact
+    comparison.  ``sets`` has all members' full sets (``node, shingles``).
     """
-    alike = maybe_alike or (lambda a, b: F.lit(True))
-    others = F.struct("node", "n", "hint")
+    one = F.struct("node", "n", "hint")
     degrees = buckets.join(buckets.groupBy("bucket").count(), "bucket").groupBy("node").agg(F.sum("count").alias("degree"))
-    centres = buckets.join(degrees, "node").groupBy("bucket").agg(F.max(F.struct("degree", others.alias("to")))["to"].alias("to"))
-    to_centre = (
-        buckets.join(centres, "bucket")
-        .where("node != to.node").where(enough(F.least("n", "to.n"), F.col("n"), F.col("to.n"), percent))
-        .where(alike("hint", "to.hint"))
-        .select(F.least("node", "to.node").alias("a"), F.greatest("node", "to.node").alias("b")).distinct()
+    centres = buckets.join(degrees, "node").groupBy("bucket").agg(F.max(F.struct("degree", one.alias("to")))["to"].alias("to"))
+    placed = stored(buckets.join(centres, "bucket").withColumn("centre", F.col("to.node")), "centres")
+
+    # a set linked with one that is linked to the centre is at least so much like the centre
+    within = max(1, 2 * percent - 100)
+    to_centre = placed.where("node != centre").where(
+        enough(F.least("n", "to.n"), F.col("n"), F.col("to.n"), within) & maybe_alike("hint", "to.hint", "n", "to.n", within)
+    ).select(F.col("node").alias("a"), F.col("centre").alias("b")).distinct()
+    near = stored(
+        compared(to_centre, sets).where(enough(F.col("common"), F.col("a_size"), F.col("b_size"), within))
+        .withColumn("linked", enough(F.col("common"), F.col("a_size"), F.col("b_size"), percent)),
+        "near-centres",
     )
-    groups = reachable(stored(confirmed(to_centre, sets, percent), "links"))
-
-    placed = buckets.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    largest = (
-        placed.groupBy("bucket", "component").count()
-        .groupBy("bucket").agg(F.max(F.struct("count", "component"))["component"].alias("largest"), F.count("*").alias("parts"))
-        .where("parts > 1")
+    groups = reachable(near.where("linked").select("a", "b"))
+
+    # members near a centre, found by shared differences from it
+    of = lambda name, component: groups.select(F.col("node").alias(name), F.col("component").alias(component))
+    known = stored(
+        near.select(F.col("a").alias("node"), F.col("b").alias("centre"), "linked")
+        .join(of("node", "own"), "node", "left").join(of("centre", "whole"), "centre", "left")
+        .select("node", "centre", "linked", F.coalesce("own", "node").alias("component"), F.coalesce("whole", "centre").alias("whole"))
+        .withColumn("outside", F.col("component") != F.col("whole")),
+        "near-members",
     )
-    mixed = stored(placed.join(largest, "bucket").drop("parts"), "mixed-buckets")
-    shared = stored(shared_sizes(sets, mixed.select("node", "component", "n").distinct()), "shared-sizes")
-    # a member that can't reach even the smallest set of its bucket has no partner there
-    least = mixed.groupBy("bucket").agg(F.min("n").alias("least"))
-    smallest = F.greatest(F.col("least"), F.ceil(F.col("n") * percent / 100))
-    open_members = stored(
-        mixed.join(shared, "node").join(least, "bucket").where(enough(F.col("shared"), F.col("n"), smallest, percent)),
-        "open-members",
+    unsettled = known.where("outside").select("centre").distinct()
+    meeting = stored(differences(known.join(unsettled, "centre", "left_semi"), sets, percent), "differences")
+    seeking = meeting.where("seeks").select("meet", *[F.col(c).alias(f"other_{c}") for c in ("node", "component", "n", "d", "rest")])
+    needed = (100 + percent) * (F.col("d") + F.col("other_d")) - (100 - percent) * (F.col("n") + F.col("other_n"))
+    by_difference = seeking.join(meeting.where("not seeks"), "meet").where(
+        (F.col("component") != F.col("other_component")) & (2 * (100 + percent) * F.least("rest", "other_rest") >= needed)
     )
-    outside = open_members.where("component != largest").select(
-        "bucket", *[F.col(c).alias(f"other_{c}") for c in ("node", "component", "n", "hint", "shared")]
+
+    # members far from the centre
+    far = (
+        placed.where("node != centre").join(known.select("node", "centre", "linked"), ["node", "centre"], "left")
+        .where("linked is null or not linked").join(groups, "node", "left")
+        .select("bucket", "node", "n", "hint", F.coalesce("component", "node").alias("component"), F.col("linked").isNull().alias("far"))
     )
-    between = (
-        outside.join(open_members, "bucket")
-        .where(
-            (F.col("other_component") != F.col("component"))
-            & enough(F.least("shared", "other_shared"), F.col("n"), F.col("other_n"), percent)
-            & alike("hint", "other_hint")
-        )
-        .select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b")).distinct()
+    several = far.groupBy("bucket").agg(F.min("component").alias("one"), F.max("component").alias("other"), F.max("far").alias("any"))
+    loose = stored(far.join(several.where("one != other and any").select("bucket"), "bucket", "left_semi"), "far-members")
+    others = loose.where("far").select("bucket", *[F.col(c).alias(f"other_{c}") for c in ("node", "component", "n", "hint", "far")])
+    direct = others.join(loose, "bucket").where(
+        (F.col("component") != F.col("other_component"))
+        & enough(F.least("n", "other_n"), F.col("n"), F.col("other_n"), percent)
+        & maybe_alike("hint", "other_hint", "n", "other_n", percent)
     )
-    late = stored(confirmed(between, sets, percent), "late-links")
-    if late.isEmpty():
+    pair = [F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b")]
+    late = compared(by_difference.select(*pair).unionByName(direct.select(*pair)).distinct(), sets)
+    links = stored(late.where(enough(F.col("common"), F.col("a_size"), F.col("b_size"), percent)).select("a", "b"), "late-links")
+    if links.isEmpty():
         return groups
     # links between groups join whole groups
-    return reachable(late.unionByName(groups.where("node != component").select(F.col("node").alias("a"), F.col("component").alias("b"))))
+    whole = groups.where("node != component").select(F.col("node").alias("a"), F.col("component").alias("b"))
+    return reachable(links.unionByName(whole))

@@ -6,7 +6,7 @@ import re
 import numpy as np
 import pytest
 
-from basketry.llm import ngram_join, set_links
+from basketry.llm import near_duplicates, ngram_join, set_links
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, node string, bucket int"
@@ -124,3 +124,24 @@ def test_alike_sets_agree_on_a_segment():
                 for x in (a, b)
             ]
             assert keys[0] & keys[1]
+
+
+def test_large_groups_of_loose_variants(spark):
+    """Variants of one text, many of them too far from it, that are linked by edits they share."""
+    rng = random.Random(11)
+    base = [f"w{k}" for k in range(150)]
+    rows = []
+    for i in range(260):
+        words = list(base)
+        for _ in range(rng.randint(0, 14)):
+            at = rng.randrange(len(words))
+            if rng.random() < 0.5:
+                del words[at]
+            else:
+                words[at] = f"new{at}{rng.randrange(2)}"
+        rows.append((i, " ".join(words)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    want = brute_force(rows, 75, 5)
+    assert 5 < len({c for _, _, c in want}) < 200
+    assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in near_duplicates.near_duplicate_groups(docs).collect()) == want
+    assert sorted(map(tuple, ngram_join.similar_groups(docs).collect())) == brute_force(rows, 90, 3)
