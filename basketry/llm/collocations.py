@@ -36,8 +36,8 @@ BITS = 21  # of a word's number; three words make one key
 LONGEST = 3
 BURST = 50_000  # phrases in a table before it bursts
 PAIR_BITS = 27  # the bitmap of pairs has two to this power bits, 16 MB
-BLOCK = 32_768  # bits in a block that Spark's bitmap functions build
-HELD = 1_500_000  # phrases in a task's tries before subtrees leave
+BLOCK = 32_768  # bits that are counted together
+HELD = 1_000_000  # phrases in a task's tries before subtrees leave
 # a million times a * a / (l * r), rounded down; products of counts may need more than 64 bits
 SCORE = "cast(1000000 * cast(a as decimal(13)) * cast(a as decimal(13)) div (cast(l as decimal(13)) * cast(r as decimal(13))) as long)"
 CUT = b"\xff"  # never part of UTF-8 text, so it can mark the end of a piece
@@ -65,20 +65,44 @@ def pair_bits(first: np.ndarray, second: np.ndarray, lang: str) -> np.ndarray:
 def frequent_pairs(texts: DataFrame, least: int) -> np.ndarray:
     """A bitmap of all pairs of neighbouring words found ``least`` times or more in ``texts`` (text, lang)."""
 
+    every = -(-least // 65_535)  # so many pairs count as one where ``least`` is beyond 16 bits
+    highest = -(-least // every)
+
+    def counted(bits: list[np.ndarray]) -> pd.DataFrame:
+        found, counts = np.unique(np.concatenate(bits), return_counts=True)
+        block, first = np.unique(found // BLOCK, return_index=True)
+        cuts = np.append(first, len(found))
+        places, counts = (found % BLOCK).astype(np.uint16), np.minimum(-(-counts // every), highest).astype(np.uint16)
+        parts = [slice(a, b) for a, b in zip(cuts[:-1], cuts[1:])]
+        return pd.DataFrame({"block": block, "places": [places[p].tobytes() for p in parts], "counts": [counts[p].tobytes() for p in parts]})
+
     def pairs(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = []
         for frame in frames:
             for lang, own in frame.groupby("lang"):
                 for part in slices(t.encode("utf-8") for t in own["text"]):
                     words, piece = word_hashes(CUT.join(part).translate(_FOLD))
-                    bits = pair_bits(words[:-1], words[1:], lang)[piece[1:] == piece[:-1]]
-                    found, counts = np.unique(bits, return_counts=True)
-                    yield pd.DataFrame({"bit": found.astype(np.int32), "count": counts.astype(np.int32)})
-
-    counted = texts.mapInPandas(pairs, "bit int, count int").groupBy("bit").agg(F.sum("count").alias("count"))
-    marked = counted.where(F.col("count") >= least)
-    blocks = marked.groupBy(F.expr(f"bit div {BLOCK}").alias("block")).agg(F.bitmap_construct_agg(F.col("bit") % BLOCK).alias("bits"))
+                    held.append(pair_bits(words[:-1], words[1:], lang)[piece[1:] == piece[:-1]])
+                    if sum(map(len, held)) > 4_000_000:
+                        yield counted(held)
+                        held = []
+        if held:
+            yield counted(held)
+
+    def marks(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        totals: dict[int, np.ndarray] = {}
+        for frame in frames:
+            for block, places, counts in zip(frame["block"], frame["places"], frame["counts"]):
+                total = totals.setdefault(block, np.zeros(BLOCK, dtype=np.int32))
+                at = np.frombuffer(places, dtype=np.uint16)
+                total[at] = np.minimum(total[at] + np.frombuffer(counts, dtype=np.uint16), highest)
+        bits = [np.packbits(total >= highest, bitorder="little").tobytes() for total in totals.values()]
+        yield pd.DataFrame({"block": list(totals), "bits": bits})
+
+    parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = texts.mapInPandas(pairs, "block int, places binary, counts binary").repartition(parts, "block")
     bitmap = np.zeros((1 << PAIR_BITS) // 8, dtype=np.uint8)
-    for row in blocks.collect():  # no more than the bitmap
+    for row in dealt.mapInPandas(marks, "block int, bits binary").collect():  # no more than the bitmap
         bitmap[row["block"] * BLOCK // 8 :][: BLOCK // 8] = np.frombuffer(row["bits"], dtype=np.uint8)
     return bitmap
 
@@ -175,17 +199,20 @@ class PhraseCounter:
     def run(self, lang: str, share: float) -> Iterator[pd.DataFrame]:
         """Take subtrees out of a trie as a run of phrases, sorted by their words."""
         keys, counts = self.tries[lang].take(share)
-        words = np.array([b"", *self.numbers], dtype=object)
-        used = np.unique(np.concatenate([(keys >> (BITS * k)) & ((1 << BITS) - 1) for k in range(LONGEST)]))
-        rank = np.zeros(len(words), dtype=np.int64)
-        in_order = used[np.argsort(words[used], kind="stable")]
-        rank[in_order] = np.arange(len(in_order))
         parts = [(keys >> (BITS * k)) & ((1 << BITS) - 1) for k in reversed(range(LONGEST))]
-        order = np.lexsort([rank[p] for p in reversed(parts)])
-        text = np.array([b"", *(b" " + w for w in self.numbers)], dtype=object)
-        for chosen in np.array_split(order, len(order) // 200_000 + 1):
-            phrases = words[parts[0][chosen]] + text[parts[1][chosen]] + text[parts[2][chosen]]
-            yield pd.DataFrame({"lang": lang, "phrase": phrases, "count": counts[chosen]})
+        used = np.unique(np.concatenate([np.zeros(1, dtype=np.int64), *parts]))
+        words = np.array([b"", *self.numbers], dtype=object)[used]
+        order = np.argsort(words, kind="stable")
+        rank = np.empty_like(order)
+        rank[order] = np.arange(len(order))
+        words, spaced = words[order], np.array([b" " + w if w else w for w in words[order]], dtype=object)
+        parts = [rank[np.searchsorted(used, p)] for p in parts]
+        in_order = np.lexsort(parts[::-1])
+        for chosen in np.array_split(in_order, len(in_order) // 200_000 + 1):
+            first, second, third = (p[chosen] for p in parts)
+            yield pd.DataFrame({
+                "lang": lang, "prefix": words[first] + spaced[second], "last": words[third], "count": counts[chosen].astype(np.int64)
+            })
 
     def spill(self) -> Iterator[pd.DataFrame]:
         """Make room where the tries, or the numbering, have grown too large."""
@@ -216,12 +243,11 @@ def phrase_counts(docs: DataFrame, least: int) -> DataFrame:
         for lang in list(counter.tries):
             yield from counter.run(lang, 1.0)
 
-    runs = texts.mapInPandas(work, "lang string, phrase binary, count long").withColumn("phrase", F.col("phrase").cast("string"))
-    prefix = F.substring_index("phrase", " ", 2).alias("prefix")
-    dealt = runs.select("lang", prefix, "phrase", "count").repartition(
-        int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "lang", "prefix"
-    )
-    return dealt.groupBy("lang", "prefix", "phrase").agg(F.sum("count").alias("count")).drop("prefix")
+    runs = texts.mapInPandas(work, "lang string, prefix binary, last binary, count long")
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    merged = runs.repartition(parts, "lang", "prefix").groupBy("lang", "prefix", "last").agg(F.sum("count").alias("count"))
+    third = F.when(F.length("last") > 0, F.col("last").cast("string"))
+    return merged.select("lang", F.concat_ws(" ", F.col("prefix").cast("string"), third).alias("phrase"), "count")
 
 
 def collocations(docs: DataFrame, least: int = 10, most: int = 2_000) -> DataFrame:

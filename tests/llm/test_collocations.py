@@ -74,10 +74,10 @@ def test_counts_survive_bursts_and_spills(monkeypatch):
         frames += counter.run(lang, 1.0)
     assert early > 3
     for frame in frames:
-        split = [p.split(b" ") for p in frame["phrase"]]
+        split = [[*prefix.split(b" "), *([last] if last else [])] for prefix, last in zip(frame["prefix"], frame["last"])]
         assert split == sorted(split)
-        for lang, phrase, count in frame.itertuples(index=False):
-            found[lang][tuple(phrase.decode().split(" "))] += count
+        for lang, phrase, count in zip(frame["lang"], split, frame["count"]):
+            found[lang][tuple(w.decode() for w in phrase)] += count
     assert {k: v for k, v in found.items() if v} == {k: v for k, v in plain_counts(rows).items() if v}
 
 
