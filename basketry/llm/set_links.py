@@ -32,6 +32,7 @@ from basketry.llm.text_hashing import mix, shingle_sets
 
 LINKS_AT_ONCE = 1_000_000
 SKETCH_BITS = 1024
+RARITY_SLOTS = 1 << 20
 
 
 def parity_bitmap(hashes: np.ndarray) -> np.ndarray:
@@ -164,42 +165,54 @@ def differences(near: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     outside``), where ``outside`` marks those of other groups than the
     centre's.  Two members a and b with ``d`` differences each share at least
     ``(d_a + d_b - t) / 2`` of them, where ``t`` is the most in which linked
-    sets of their sizes may differ.  In one fixed order of all differences the
-    first shared one therefore comes early.  Columns: ``meet``, equal for the
-    same difference from the same centre; ``seeks``, true for rows of outside
-    members that look for others; ``d``; ``rest``, the differences from this
-    one on; and the member's ``node, component, n``.
+    sets of their sizes may differ.  In one order of all differences, rare ones
+    first, the first shared one therefore comes early.  Columns: ``meet``,
+    equal for the same difference from the same centre; ``seeks``, true for
+    rows of outside members that look for others; ``d``; ``rest``, the
+    differences from this one on; and the member's ``node, component, n``.
     """
     share = (100 - percent) / (100 + percent)
 
-    def work(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def differ(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            found = [
+                mix(np.setxor1d(own, centre).view(np.uint64) ^ np.frombuffer(name[:8], dtype=np.uint64)).view(np.int64)
+                for name, own, centre in zip(frame["centre"], frame["own"], frame["of_centre"])
+            ]
+            sizes = {"n": frame["own"].map(len), "centre_n": frame["of_centre"].map(len), "meets": found}
+            yield frame[["node", "component", "outside"]].assign(**sizes)
+
+    side = lambda name, content: sets.select(F.col("node").alias(name), F.col("shingles").alias(content))
+    rows = near.join(side("node", "own"), "node").join(side("centre", "of_centre"), "centre")
+    about = "node binary, component binary, outside boolean, n int, centre_n int"
+    listed = stored(rows.mapInPandas(differ, f"{about}, meets array<long>"), "differences")
+
+    # how common a difference is, counted in a fixed number of slots; where two share one, the order stays the same for all
+    slot = F.pmod("meet", F.lit(RARITY_SLOTS)).cast("int").alias("slot")
+    counted = listed.select(F.explode("meets").alias("meet")).groupBy(slot).count().where("count > 1").toPandas()
+    common = np.zeros(RARITY_SLOTS, dtype=np.int64)
+    common[counted["slot"]] = counted["count"]
+
+    def begin(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             out = []
-            for node, component, outside, name, own, centre in zip(
-                frame["node"], frame["component"], frame["outside"], frame["centre"], frame["own"], frame["of_centre"]
-            ):
-                own, centre = np.unique(own), np.unique(centre)
-                # what a member adds is rarer than what it lacks
-                all_of = np.concatenate([np.setdiff1d(own, centre, True), np.setdiff1d(centre, own, True)])
-                d, n = len(all_of), len(own)
-                salt = np.frombuffer(name[:8], dtype=np.uint64)
-                meet = mix(all_of.view(np.uint64) ^ salt).view(np.int64)
-                found = max(1, math.floor((d + share * (len(centre) - n)) / 2))
+            for node, component, outside, n, centre_n, meets in frame.itertuples(index=False):
+                d = len(meets)
+                meets = meets[np.lexsort([meets, common[meets % RARITY_SLOTS]])]
+                found = max(1, math.floor((d + share * (centre_n - n)) / 2))
                 sought = max(1, math.floor(d - share * n * (1 + 100 / percent)))
                 for seeks, least in ((False, found), (True, sought)):
                     if seeks and not outside:
                         continue
                     early = max(0, d - least + 1)
                     out.append(pd.DataFrame({
-                        "meet": meet[:early], "seeks": seeks, "d": d, "rest": d - np.arange(early), "n": n,
+                        "meet": meets[:early], "seeks": seeks, "d": d, "rest": d - np.arange(early), "n": n,
                         "node": [node] * early, "component": [component] * early,
                     }))
             if out:
                 yield pd.concat(out)
 
-    side = lambda name, content: sets.select(F.col("node").alias(name), F.col("shingles").alias(content))
-    rows = near.join(side("node", "own"), "node").join(side("centre", "of_centre"), "centre")
-    return rows.mapInPandas(work, "meet long, seeks boolean, d int, rest int, n int, node binary, component binary")
+    return listed.mapInPandas(begin, "meet long, seeks boolean, d int, rest int, n int, node binary, component binary")
 
 
 def linked_groups(buckets: DataFrame, sets: DataFrame, percent: int, maybe_alike: Callable[..., Column]) -> DataFrame:
@@ -237,7 +250,7 @@ def linked_groups(buckets: DataFrame, sets: DataFrame, percent: int, maybe_alike
         "near-members",
     )
     unsettled = known.where("outside").select("centre").distinct()
-    meeting = stored(differences(known.join(unsettled, "centre", "left_semi"), sets, percent), "differences")
+    meeting = stored(differences(known.join(unsettled, "centre", "left_semi"), sets, percent), "early-differences")
     seeking = meeting.where("seeks").select("meet", *[F.col(c).alias(f"other_{c}") for c in ("node", "component", "n", "d", "rest")])
     needed = (100 + percent) * (F.col("d") + F.col("other_d")) - (100 - percent) * (F.col("n") + F.col("other_n"))
     by_difference = seeking.join(meeting.where("not seeks"), "meet").where(
