@@ -32,7 +32,7 @@ from basketry.llm.text_hashing import mix, shingle_sets
 
 LINKS_AT_ONCE = 1_000_000
 SKETCH_BITS = 1024
-RARITY_SLOTS = 1 << 20
+RARITY_SLOTS, RARITY_BLOCK = 1 << 20, 1 << 14
 
 
 def parity_bitmap(hashes: np.ndarray) -> np.ndarray:
@@ -158,6 +158,29 @@ def compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     ).distinct()
 
 
+def rarity(meets: DataFrame) -> np.ndarray:
+    """How often each slot of ``RARITY_SLOTS`` occurs among hashes (``meet``).
+
+    The table has a fixed size.  Where hashes share a slot, their order by it is
+    less telling but the same for everyone.
+    """
+
+    def pack(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        blocks: dict[int, np.ndarray] = {}
+        for frame in frames:
+            for block, own in frame.groupby("block"):
+                counts = blocks.setdefault(block, np.zeros(RARITY_BLOCK, dtype=np.int32))
+                counts[own["slot"] % RARITY_BLOCK] = np.minimum(own["count"], 1 << 30)
+        yield pd.DataFrame({"block": list(blocks), "counts": [c.tobytes() for c in blocks.values()]})
+
+    slot = F.pmod("meet", F.lit(RARITY_SLOTS)).cast("int").alias("slot")
+    counted = meets.groupBy(slot).count().where("count > 1").withColumn("block", F.expr(f"slot div {RARITY_BLOCK}").cast("int"))
+    table = np.zeros(RARITY_SLOTS, dtype=np.int32)
+    for row in counted.repartition("block").mapInPandas(pack, "block int, counts binary").collect():  # no more than the table
+        table[row["block"] * RARITY_BLOCK :][:RARITY_BLOCK] = np.frombuffer(row["counts"], dtype=np.int32)
+    return table
+
+
 def differences(near: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The differences from a centre by which members can find their links.
 
@@ -187,11 +210,7 @@ def differences(near: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     about = "node binary, component binary, outside boolean, n int, centre_n int"
     listed = stored(rows.mapInPandas(differ, f"{about}, meets array<long>"), "differences")
 
-    # how common a difference is, counted in a fixed number of slots; where two share one, the order stays the same for all
-    slot = F.pmod("meet", F.lit(RARITY_SLOTS)).cast("int").alias("slot")
-    counted = listed.select(F.explode("meets").alias("meet")).groupBy(slot).count().where("count > 1").toPandas()
-    common = np.zeros(RARITY_SLOTS, dtype=np.int64)
-    common[counted["slot"]] = counted["count"]
+    common = rarity(listed.select(F.explode("meets").alias("meet")))
 
     def begin(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:

@@ -145,3 +145,9 @@ def test_large_groups_of_loose_variants(spark):
     assert 5 < len({c for _, _, c in want}) < 200
     assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in near_duplicates.near_duplicate_groups(docs).collect()) == want
     assert sorted(map(tuple, ngram_join.similar_groups(docs).collect())) == brute_force(rows, 90, 3)
+
+
+def test_rarity_counts_every_hash(spark):
+    values = [5, 5, 5, set_links.RARITY_SLOTS + 7, 7, -1, -1, 9]
+    table = set_links.rarity(spark.createDataFrame([(v,) for v in values], "meet long"))
+    assert (table[5], table[7], table[set_links.RARITY_SLOTS - 1], table[9], table.sum()) == (3, 2, 2, 0, 7)
