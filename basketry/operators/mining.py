@@ -21,6 +21,10 @@ Groups.  Optional ``group_cols`` mine every group (a store, a week, a
 request) separately in the same jobs.  The threshold and the cap may be
 columns that are constant within a group, so every group can have its own.
 
+The ``basket_sets`` strategy suits baskets of hundreds of items, whose
+candidates are too many to pass through Spark one by one; see
+``basketry.operators.basket_sets``.
+
 The ``fpgrowth`` strategy hands ungrouped, unweighted baskets to MLlib's
 parallel FP-growth and applies the size cap afterwards.
 """
@@ -31,6 +35,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketry.functions.text import empty_strings
+from basketry.operators.basket_sets import itemsets_by_basket_sets
 from basketry.operators.items import validate_max_len
 from basketry.runtime import broadcast_if_small, broadcast_row_limit, materialize
 
@@ -243,7 +248,7 @@ def frequent_itemsets(
     if not isinstance(min_count, str) and int(min_count) < 1:
         raise ValueError(f"min_count must be at least 1, got {min_count!r}")
     use_fp = strategy == "fpgrowth"
-    if strategy not in ("auto", "levelwise", "fpgrowth"):
+    if strategy not in ("auto", "levelwise", "basket_sets", "fpgrowth"):
         raise ValueError(f"unknown strategy {strategy!r}")
     if use_fp:
         if keys or weight_col or isinstance(min_count, str) or isinstance(max_len, str):
@@ -253,6 +258,13 @@ def frequent_itemsets(
     prepared, id_cols = prepare_baskets(
         baskets, min_count, max_len, items_col, id_col, weight_col, keys, flag_col
     )
+    if strategy == "basket_sets":
+        if flag_col:
+            raise ValueError("the basket_sets strategy doesn't count flagged baskets")
+        longest = prepared.agg(F.max(F.size("items"))).first()[0] or 0
+        sizes = F.greatest(F.least(F.coalesce("_ml", F.lit(longest)), F.lit(longest)), F.lit(0)).cast("int")
+        limited = prepared.withColumn("_t", F.array_repeat(F.greatest("_mc", F.lit(1)), sizes))
+        return itemsets_by_basket_sets(limited, keys, id_cols)
     if isinstance(max_len, str):
         top = prepared.agg(F.max("_ml")).first()[0]
         max_levels = int(top) if top is not None else 0
