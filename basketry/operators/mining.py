@@ -31,6 +31,8 @@ parallel FP-growth and applies the size cap afterwards.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,6 +43,9 @@ from basketry.runtime import broadcast_if_small, broadcast_row_limit, materializ
 
 ITEMSET_COLUMNS = ["items", "size", "support"]
 
+# Subsets of baskets that one task of ``subset_counts`` adds up.
+SUBSETS_PER_TASK = 1_000_000
+
 
 def _param(value, name: str) -> Column:
     if isinstance(value, str):
@@ -361,28 +366,41 @@ def subset_counts(
     """Support of every non-empty subset of at most ``max_len`` items that
     occurs in any basket, with no threshold.
 
-    Each basket emits its subsets in one pass and a single partially
-    aggregated ``groupBy`` adds them up.  The work per basket grows as
+    The number of tasks follows the number of subsets, so a task's memory
+    doesn't grow with the data.  Each task adds up the subsets of its baskets
+    before the counts are shuffled.  The work per basket grows as
     ``C(n, max_len)``, so this suits small caps.
     """
     max_len = validate_max_len(max_len)
     keys = list(group_cols)
     w = F.col(weight_col).cast("bigint") if weight_col else F.lit(1).cast("bigint")
-    rows = baskets.select(
+    distinct = materialize(
+        baskets.select(*keys, w.alias("_w"), _clean_items(items_col).alias("tail"))
+        .where((F.col("_w") >= 1) & (F.size("tail") > 0))
+        .groupBy(*keys, "tail")
+        .agg(F.sum("_w").alias("_w"))
+    )
+    subsets = distinct.agg(F.sum(_subsets(F.size("tail"), max_len))).first()[0] or 0
+    tasks = max(1, math.ceil(subsets / SUBSETS_PER_TASK))
+    rows = distinct.select(
         *keys,
+        F.pmod(F.xxhash64("tail"), F.lit(tasks)).cast("int").alias("_task"),
         F.lit(None).cast("bigint").alias("_mc"),
         F.lit(None).cast("bigint").alias("_ml"),
-        w.alias("_w"),
+        "_w",
         F.lit(0).cast("bigint").alias("_w2"),
-        F.array().cast("array<string>").alias("prefix"),
-        _clean_items(items_col).alias("tail"),
-    ).where(F.col("_w") >= 1)
+        empty_strings().alias("prefix"),
+        "tail",
+    ).repartitionById(tasks, "_task")
     parts = []
     for size in range(1, max_len + 1):
-        cand = _extend(rows, keys)
+        cand = _extend(rows, [*keys, "_task"])
         if size >= min_size:
             parts.append(
-                cand.groupBy(*keys, "prefix")
+                cand.groupBy(*keys, "_task", "prefix")
+                .agg(F.sum("_w").alias("_w"))
+                .repartition(tasks, *keys, "prefix")
+                .groupBy(*keys, "prefix")
                 .agg(F.sum("_w").alias("support"))
                 .select(*keys, F.col("prefix").alias("items"), F.lit(size).alias("size"), "support")
             )
@@ -390,6 +408,15 @@ def subset_counts(
     return _union(parts)
 
 
+def _subsets(n: Column, max_len: int) -> Column:
+    """How many non-empty subsets of at most ``max_len`` items a basket of ``n`` items has."""
+    of_size = total = n.cast("double")
+    for size in range(2, max_len + 1):
+        of_size = of_size * (n - size + 1) / size
+        total = total + F.greatest(of_size, F.lit(0.0))
+    return total
+
+
 def _kth_support(itemsets: DataFrame, k: int) -> int | None:
     """The k-th largest support among the rows, or None with fewer rows."""
     top = itemsets.select("support").orderBy(F.col("support").desc()).limit(k)

@@ -4,8 +4,9 @@ import itertools
 import random
 
 from conftest import as_set, baskets_df
+from pyspark.sql import functions as F
 
-from basketry.operators import baskets as B
+from basketry.operators import baskets as B, mining
 from basketry.operators.itemsets import closed_itemsets, maximal_itemsets
 from basketry.operators.mining import (
     frequent_itemsets,
@@ -88,6 +89,17 @@ def test_subset_counts_and_threshold(spark):
     assert as_set(subset_counts(b, 2)) == brute(rows, 1, 2)
 
 
+def test_subset_counts_use_more_tasks_for_more_subsets(spark, monkeypatch):
+    monkeypatch.setattr(mining, "SUBSETS_PER_TASK", 500)
+    rng = random.Random(5)
+    rows = [rng.sample([f"i{k}" for k in range(60)], 15) for _ in range(100)]
+    counts = subset_counts(baskets_df(spark, rows), 2).cache()
+    assert as_set(counts) == brute(rows, 1, 2)
+    # 12,000 subsets need 24 tasks; 4 shuffle partitions would hold over 400 pairs each
+    assert max(r["count"] for r in counts.groupBy(F.spark_partition_id()).count().collect()) < 200
+    counts.unpersist()
+
+
 def test_grouped_mining(spark):
     rows = random_baskets(4, n=80)
     df = spark.createDataFrame(
