@@ -7,10 +7,10 @@ subtrees leave it as sorted runs.  Spark deals the runs by their first two
 words and adds them up there, so that even the most common first word spreads
 over many tasks.
 
-A first pass marks the pairs of words that may be frequent in a bitmap of fixed
-size; longer phrases enter the tries only if all their pairs are marked.  Pairs
-that share a bit are marked together, so the bitmap saves work but decides
-nothing.
+Earlier passes mark the phrases that may be frequent, first pairs and then
+triples of marked pairs, in a bitmap of fixed size.  Only marked phrases enter
+the tries.  Phrases that share a bit are marked together, so the bitmap saves
+work but decides nothing.
 
 A phrase of two or three words scores by its weakest cut: how often it occurs
 compared with the two parts on either side of the cut.
@@ -35,7 +35,7 @@ from basketry.llm.text_hashing import Substrings, mix, slices
 BITS = 21  # of a word's number; three words make one key
 LONGEST = 3
 BURST = 50_000  # phrases in a table before it bursts
-PAIR_BITS = 27  # the bitmap of pairs has two to this power bits, 16 MB
+MARK_BITS = 27  # the bitmap of phrases has two to this power bits, 16 MB
 BLOCK = 32_768  # bits that are counted together
 HELD = 1_000_000  # phrases in a task's tries before subtrees leave
 # a million times a * a / (l * r), rounded down; products of counts may need more than 64 bits
@@ -56,16 +56,27 @@ def word_hashes(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     return Substrings(codes).hashes(starts, ends), np.cumsum(cut)[starts]
 
 
-def pair_bits(first: np.ndarray, second: np.ndarray, lang: str) -> np.ndarray:
-    """The bit of each pair of hashed words."""
+def phrase_bits(words: np.ndarray, size: int, lang: str) -> np.ndarray:
+    """The bit of each phrase of ``size`` neighbouring hashed words."""
+    n = max(0, len(words) - size + 1)
+    total = np.zeros(n, dtype=np.uint64)
+    for k in range(size):
+        total = total * np.uint64(3) + words[k : k + n]
     salt = np.uint64(zlib.crc32(lang.encode("utf-8")))
-    return (mix(first * np.uint64(3) + second + salt) >> np.uint64(64 - PAIR_BITS)).astype(np.int64)
+    return (mix(total + salt) >> np.uint64(64 - MARK_BITS)).astype(np.int64)
 
 
-def frequent_pairs(texts: DataFrame, least: int) -> np.ndarray:
-    """A bitmap of all pairs of neighbouring words found ``least`` times or more in ``texts`` (text, lang)."""
+def is_marked(bitmap: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    return (bitmap[bits >> 3] >> (bits & 7).astype(np.uint8) & 1).astype(bool)
 
-    every = -(-least // 65_535)  # so many pairs count as one where ``least`` is beyond 16 bits
+
+def frequent_phrases(texts: DataFrame, least: int, size: int, shorter: np.ndarray | None = None) -> np.ndarray:
+    """A bitmap of all phrases of ``size`` words found ``least`` times or more in ``texts`` (text, lang).
+
+    With ``shorter``, a bitmap that has all such phrases with one word less, only phrases made of those are counted.
+    """
+
+    every = -(-least // 65_535)  # so many phrases count as one where ``least`` is beyond 16 bits
     highest = -(-least // every)
 
     def counted(bits: list[np.ndarray]) -> pd.DataFrame:
@@ -76,13 +87,18 @@ def frequent_pairs(texts: DataFrame, least: int) -> np.ndarray:
         parts = [slice(a, b) for a, b in zip(cuts[:-1], cuts[1:])]
         return pd.DataFrame({"block": block, "places": [places[p].tobytes() for p in parts], "counts": [counts[p].tobytes() for p in parts]})
 
-    def pairs(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def phrases(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = []
         for frame in frames:
             for lang, own in frame.groupby("lang"):
                 for part in slices(t.encode("utf-8") for t in own["text"]):
                     words, piece = word_hashes(CUT.join(part).translate(_FOLD))
-                    held.append(pair_bits(words[:-1], words[1:], lang)[piece[1:] == piece[:-1]])
+                    bits = phrase_bits(words, size, lang)
+                    may = piece[size - 1 :] == piece[: len(bits)]
+                    if shorter is not None:
+                        parts = is_marked(shorter, phrase_bits(words, size - 1, lang))
+                        may &= parts[:-1] & parts[1:]
+                    held.append(bits[may])
                     if sum(map(len, held)) > 4_000_000:
                         yield counted(held)
                         held = []
@@ -100,8 +116,8 @@ def frequent_pairs(texts: DataFrame, least: int) -> np.ndarray:
         yield pd.DataFrame({"block": list(totals), "bits": bits})
 
     parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = texts.mapInPandas(pairs, "block int, places binary, counts binary").repartition(parts, "block")
-    bitmap = np.zeros((1 << PAIR_BITS) // 8, dtype=np.uint8)
+    dealt = texts.mapInPandas(phrases, "block int, places binary, counts binary").repartition(parts, "block")
+    bitmap = np.zeros((1 << MARK_BITS) // 8, dtype=np.uint8)
     for row in dealt.mapInPandas(marks, "block int, bits binary").collect():  # no more than the bitmap
         bitmap[row["block"] * BLOCK // 8 :][: BLOCK // 8] = np.frombuffer(row["bits"], dtype=np.uint8)
     return bitmap
@@ -167,7 +183,7 @@ class PhraseTrie:
 class PhraseCounter:
     """The tries of one task, one for each language, over one numbering of words.
 
-    ``marked`` is the bitmap of pairs that phrases may hold.
+    ``marked`` is the bitmap of phrases of two words and more that are counted.
     """
 
     def __init__(self, marked: np.ndarray) -> None:
@@ -182,8 +198,6 @@ class PhraseCounter:
         known = np.array([0, *(numbers.setdefault(w, len(numbers) + 1) for w in words[1:].tolist())], dtype=np.int64)
         ids = known[tokens]
         hashes = np.concatenate([np.zeros(1, dtype=np.uint64), word_hashes(b" ".join(words[1:]))[0]])[tokens]
-        bits = pair_bits(hashes[:-1], hashes[1:], lang)
-        may = (self.marked[bits >> 3] >> (bits & 7).astype(np.uint8) & 1).astype(bool)
         keys = []
         for length in range(1, LONGEST + 1):
             n = len(ids) - length + 1
@@ -191,8 +205,8 @@ class PhraseCounter:
             for k in range(length):
                 key |= ids[k : k + n] << (BITS * (LONGEST - 1 - k))
                 whole &= ids[k : k + n] > 0
-            for k in range(length - 1):
-                whole &= may[k : k + n]
+            if length > 1:
+                whole &= is_marked(self.marked, phrase_bits(hashes, length, lang))
             keys.append(key[whole])
         self.tries.setdefault(lang, PhraseTrie()).add(*np.unique(np.concatenate(keys), return_counts=True))
 
@@ -231,7 +245,9 @@ def phrase_counts(docs: DataFrame, least: int) -> DataFrame:
     line ends; their words are joined by spaces.
     """
     texts = docs.where("text is not null").select("text", F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"))
-    marked = frequent_pairs(texts, least)
+    marked = frequent_phrases(texts, least, 2)
+    for size in range(3, LONGEST + 1):
+        marked |= frequent_phrases(texts, least, size, marked)
 
     def work(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counter = PhraseCounter(marked)

@@ -85,3 +85,10 @@ def test_scores_are_exact_beyond_64_bits(spark):
     a, l, r = 3_000_000_001, 3_000_000_007, 3_000_000_019
     row = spark.createDataFrame([(a, l, r)], "a long, l long, r long")
     assert row.selectExpr(collocations.SCORE).first()[0] == 10**6 * a * a // (l * r)
+
+
+def test_rare_phrases_of_frequent_pairs_are_not_counted(spark):
+    # "a b" and "b c" are frequent, "a b c" is not
+    texts = [(["a b", "b c", "x y z"][k % 3], "en") for k in range(60)] + [("a b c", "en")] * 3
+    found = {r["phrase"]: r["count"] for r in collocations.phrase_counts(spark.createDataFrame(texts, "text string, lang string"), 10).collect()}
+    assert found == {"a": 23, "b": 43, "c": 23, "x": 20, "y": 20, "z": 20, "a b": 23, "b c": 23, "x y": 20, "y z": 20, "x y z": 20}
