@@ -24,7 +24,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from basketry.llm.common import count_words, free_name, read_table
+from basketry.llm.common import count_words, free_name, read_table, stored
 
 # A document's place on the hash line has 40 bits: 12 choose the coarse bucket,
 # the next 16 the fine bucket inside it.
@@ -79,7 +79,8 @@ def mix_thresholds(
 
     Columns: ``source``, ``source_size``, ``target``, ``whole`` (how often all
     its documents are taken) and ``cut`` (documents placed below it are taken
-    once more).
+    once more).  The rows are stored, so that joins know how few they are and
+    do not gather a source's documents in one task.
     """
     coarse = (
         sized.groupBy("source", F.floor(F.col("place") / COARSE_WIDTH).alias("bucket"))
@@ -122,10 +123,10 @@ def mix_thresholds(
         .withColumn("best", F.least("best", miss(F.col("before"), F.lit(0))))
         .select("source", (F.col("bucket") * COARSE_WIDTH + F.col("best.steps") * FINE_WIDTH).alias("cut"))
     )
-    return (
-        same_source(budgets, cuts, "left")
-        .select("source", "source_size", "target", "whole", F.coalesce("cut", F.lit(0)).alias("cut"))
+    thresholds = same_source(budgets, cuts, "left").select(
+        "source", "source_size", "target", "whole", F.coalesce("cut", F.lit(0)).alias("cut")
     )
+    return stored(thresholds, "mix-thresholds")
 
 
 def same_source(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:

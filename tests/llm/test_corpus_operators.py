@@ -341,3 +341,9 @@ def test_chats_keep_every_message(spark):
     ]
     assert found[2].record == '{"content":"hello","role":"user"}'
     assert found[4].record == '{"arguments":"{}","id":"a","name":"find","result":"found"}'
+
+
+def test_mixing_does_not_gather_a_source_in_one_task(spark):
+    docs = spark.createDataFrame([(k, "a b " * k, "es"[k % 2]) for k in range(40)], "doc_id long, text string, source string")
+    plan = source_mix.apply_mix(docs)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
