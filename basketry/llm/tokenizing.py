@@ -13,7 +13,6 @@ import json
 import os
 import re
 import string
-from array import array
 
 import numpy as np
 import regex
@@ -33,6 +32,17 @@ def byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in shown} | {b: chr(256 + k) for k, b in enumerate(hidden)}
 
 
+_BYTE_LETTERS = byte_letters()
+
+
+class Letters(dict):
+    """The printable letters for the bytes of a character, filled on demand."""
+
+    def __missing__(self, char: str) -> str:
+        letters = self[char] = char.encode("utf-8").decode("latin-1").translate(_BYTE_LETTERS)
+        return letters
+
+
 class WordIds(dict):
     """Ids of words (with the space before them) as little-endian bytes, filled on demand."""
 
@@ -45,9 +55,9 @@ class WordIds(dict):
         pattern = steps[0]["pattern"]["Regex"] if steps[0]["type"] == "Split" else BYTE_LEVEL_PATTERN
         self.pieces = regex.compile(pattern)
         self.lower = "Lowercase" in json.dumps(spec["normalizer"])
-        self.letters = byte_letters()
+        self.letters = Letters()
         self.model = self.tokenizer.model
-        self.code = "H" if self.dtype.itemsize == 2 else "I"
+        self.packed = [n.to_bytes(self.dtype.itemsize, "little") for n in range(self.tokenizer.get_vocab_size())]
         self.wide = False
 
     def __missing__(self, word: str) -> bytes:
@@ -81,10 +91,11 @@ class WordIds(dict):
 
     def piece_ids(self, piece: str) -> bytes:
         if piece.isascii() and piece[1:].isalpha():
-            shown = piece.replace(" ", self.letters[32])
+            shown = piece.replace(" ", self.letters[" "])
         else:
-            shown = piece.encode("utf-8").decode("latin-1").translate(self.letters)
-        return array(self.code, [t.id for t in self.model.tokenize(shown)]).tobytes()
+            shown = "".join(map(self.letters.__getitem__, piece))
+        packed = self.packed
+        return b"".join([packed[t.id] for t in self.model.tokenize(shown)])
 
     def encode(self, text: str | None) -> np.ndarray:
         if not text:
