@@ -43,7 +43,7 @@ class Network:
     def scores(self, texts: list[str | None]) -> np.ndarray:
         """Probability of label 1 for every text, whatever its neighbours are."""
         sums, chunks = np.zeros((len(texts), FILTERS)), np.zeros(len(texts))
-        for part in groups(spans(texts), 400_000):
+        for part in groups(spans(texts), 50_000):
             owners = np.array([owner for owner, _, _ in part])
             sizes = np.array([size for _, _, size in part])
             data = np.frombuffer(b"".join(text for _, text, _ in part), np.uint8)

@@ -47,7 +47,7 @@ from basketry.llm.text_hashing import Substrings, slices
 
 SEED = 64
 RUN_SUFFIXES = 100_000
-WINDOWS_AT_ONCE = 2_000_000
+WINDOWS_AT_ONCE = 2_000_000  # at most; a quarter of them is enough to begin
 # Spans (around, start, end), undecided ones with the window's hash and its count, and places (around, start, row_key).
 JUDGED = ["around", "start", "end", "window", "n", "row_key"]
 
@@ -283,7 +283,7 @@ def merge_and_compare(length: int):
                     yield open_windows(group, length)
                 elif not common:
                     ready, waiting = ready + group if len(group) > 1 or group and group[0][2][0][1] > 1 else ready, waiting + own
-                    if waiting >= WINDOWS_AT_ONCE:
+                    if waiting >= WINDOWS_AT_ONCE // 4:
                         yield repeated_windows(ready, length)
                         ready, waiting = [], 0
                 group, own, common = [], 0, False

@@ -22,7 +22,7 @@ _powers: dict[int, np.ndarray] = {}
 def _power_table(base: int, n: int) -> np.ndarray:
     """1, base, base**2, ... with at least ``n`` entries, kept for the next batch."""
     if len(_powers.get(base, ())) < n:
-        steps = np.full(max(n, 1 << 20), base, dtype=np.uint64)
+        steps = np.full(max(n, 1 << 18), base, dtype=np.uint64)
         steps[0] = 1
         _powers[base] = np.multiply.accumulate(steps)
     return _powers[base][:n]
@@ -57,7 +57,7 @@ class Substrings:
         return mix((self.sums[width:] - self.sums[:n]) * _power_table(_INVERSE, n))
 
 
-def slices(texts: Iterable[bytes], most: int = 2_000_000) -> Iterator[list[bytes]]:
+def slices(texts: Iterable[bytes], most: int = 250_000) -> Iterator[list[bytes]]:
     """Consecutive texts in lists of about ``most`` bytes, so that work arrays stay small."""
     part, size = [], 0
     for text in texts:

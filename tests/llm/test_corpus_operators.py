@@ -4,6 +4,7 @@ import collections
 import math
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -198,6 +199,22 @@ def test_word_ids_equal_whole_encoding():
             assert tokenizing.word_ids(spec).encode(text).tolist() == whole.encode(text, add_special_tokens=False).ids
 
 
+def test_work_arrays_do_not_grow_with_the_batch():
+    batch = pd.DataFrame({"row_key": range(400), "text": [sentence(random.Random(k), 1_000) for k in range(400)]})
+    net = quality_network.train(["good", "bad"], [1, 0])
+    steps = [
+        lambda: [len(s) for s in near_duplicates.shingle_sets(batch["text"])],
+        lambda: [len(f) for f in repeat_removal.anchor_rows(200)(iter([batch]))],
+        lambda: net.scores(batch["text"].tolist()),
+    ]
+    for step in steps:
+        tracemalloc.start()
+        step()
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert peak < 40_000_000
+
+
 def test_packing_covers_every_id_once(docs, no_docs):
     spec = tokenizing.read_tokenizer("word_bpe_49k.json")
     pieces = packing.pack_documents(docs, spec, end_id=1, length=256).collect()
