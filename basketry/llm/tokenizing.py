@@ -9,6 +9,7 @@ are then a dictionary lookup.
 from __future__ import annotations
 
 import functools
+import itertools
 import json
 import os
 import re
@@ -20,7 +21,9 @@ from tokenizers import Tokenizer
 
 # The split rule of byte-level BPE.
 BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-MOST_WORDS = 1_300_000
+# Words remembered at most, and how many of them stay when there are more.  Where case
+# and white space count, a text has about twice as many different words.
+MOST_WORDS, MOST_CASED_WORDS, COMMON_WORDS = 600_000, 1_300_000, 350_000
 _PLAIN = re.compile(r"[\n\x20-\x7e\xa1-\xac\xae-\u012f\u0131-\u024f]*")
 _AT_SPACE = re.compile(r"(?= \S)")
 
@@ -65,8 +68,11 @@ class WordIds(dict):
             # a space before white space is no place to cut; not remembered, so that every such text is noticed
             self.wide = True
             return self.word_ids(word)
-        if len(self) >= MOST_WORDS:
+        if len(self) >= (MOST_WORDS if self.lower else MOST_CASED_WORDS):
+            # the words met first are mostly the common ones
+            common = list(itertools.islice(self.items(), COMMON_WORDS))
             self.clear()
+            self.update(common)
         ids = self[word] = self.word_ids(word)
         return ids
 
@@ -101,8 +107,8 @@ class WordIds(dict):
         if not text:
             return np.zeros(0, dtype=self.dtype)
         if self.lower and (text.isascii() or _PLAIN.fullmatch(text)):
-            # the tokenizer that lower-cases also drops white space, so " The" and "the" are one word
-            return self.joined(text.lower().split(" "))
+            # the tokenizer that lower-cases also drops white space, so " The", "the" and "\nthe" are one word
+            return self.joined(text.lower().replace("\n", " ").split(" "))
         if "\0" not in text:
             # cut before each space, which is right unless white space follows one
             self.wide = False

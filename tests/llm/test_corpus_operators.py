@@ -199,6 +199,24 @@ def test_word_ids_equal_whole_encoding():
             assert tokenizing.word_ids(spec).encode(text).tolist() == whole.encode(text, add_special_tokens=False).ids
 
 
+def test_lines_add_no_words_to_remember():
+    words = tokenizing.WordIds(tokenizing.read_tokenizer("word_bpe_49k.json"))
+    words.encode("one two three")
+    known = len(words)
+    assert words.encode("three\none\ntwo").tolist() == words.encode("three one two").tolist()
+    assert len(words) == known
+
+
+def test_common_words_stay_when_memory_is_full(monkeypatch):
+    monkeypatch.setattr(tokenizing, "MOST_WORDS", 20)
+    monkeypatch.setattr(tokenizing, "COMMON_WORDS", 5)
+    words = tokenizing.WordIds(tokenizing.read_tokenizer("word_bpe_49k.json"))
+    text = "the of and to in " + " ".join("x" * k for k in range(1, 50))
+    ids = words.encode(text).tolist()
+    assert ids == words.tokenizer.encode(text, add_special_tokens=False).ids
+    assert len(words) <= 20 and {"the", "of", "and", "to", "in"} <= words.keys()
+
+
 def test_work_arrays_do_not_grow_with_the_batch():
     batch = pd.DataFrame({"row_key": range(400), "text": [sentence(random.Random(k), 1_000) for k in range(400)]})
     net = quality_network.train(["good", "bad"], [1, 0])
